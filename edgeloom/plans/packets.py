@@ -138,12 +138,18 @@ def write_clip_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
 
 
 def write_files(df: DataFrame, name_col: str, bytes_col: str, folder: str) -> None:
-    """Write each row's bytes to ``folder/<name>``, overwriting; runs inside the tasks."""
+    """Write each row's bytes to ``folder/<name>``, overwriting; runs inside the tasks.
+
+    Each file is written under a temporary name and renamed into place, so a
+    retried task never leaves a half-written file behind.
+    """
     def write_partition(rows):
-        os.makedirs(folder, exist_ok=True)
         for row in rows:
-            tmp = os.path.join(folder, "." + row[name_col] + ".part")
+            target = os.path.join(folder, row[name_col])
+            parent, base = os.path.split(target)
+            os.makedirs(parent, exist_ok=True)
+            tmp = os.path.join(parent, "." + base + ".part")
             with open(tmp, "wb") as fh:
                 fh.write(row[bytes_col])
-            os.replace(tmp, os.path.join(folder, row[name_col]))
+            os.replace(tmp, target)
     df.select(name_col, bytes_col).foreachPartition(write_partition)
