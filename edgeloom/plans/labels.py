@@ -127,6 +127,12 @@ SELECT device_id, device_name, coalesce(p.new_name, c.file_name) AS file_name,
 FROM file_catalog c LEFT JOIN p ON c.file_name = p.original_name
 """
 
+CORRECTED_CATALOG_SQL = f"""
+SELECT device_id, device_name, file_name, class_label, content_type, sample_rate, duration_ms,
+       file_path, ingest_ts
+FROM ({RELABELED_CATALOG_SQL}) r
+"""
+
 CATALOG_LABEL_SUMMARY_SQL = f"""
 SELECT class_label, count(*) AS n_rows, count(*) FILTER (WHERE changed) AS n_changed
 FROM ({RELABELED_CATALOG_SQL}) r GROUP BY class_label

@@ -17,7 +17,7 @@ CASES = [
     (plans.refine_labels, plans.REFINED_LABELS_SQL),
     (plans.select_unlabeled, plans.UNLABELED_FILES_SQL),
     (plans.plan_relabels, plans.RELABEL_PLAN_SQL),
-    (plans.apply_relabels, plans.RELABELED_CATALOG_SQL),
+    (plans.apply_relabels, plans.CORRECTED_CATALOG_SQL),
     (plans.refine_corpus_labels, plans.CATALOG_LABEL_SUMMARY_SQL),
     (plans.label_agreement, plans.LABEL_AGREEMENT_SQL),
     (plans.export_labeled, plans.EXPORT_NAMES_SQL),
