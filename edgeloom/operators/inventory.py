@@ -49,7 +49,7 @@ def device_finds(captures: DataFrame) -> DataFrame:
     first = (adapters.unionByName(numbers).withColumn("_n", F.row_number().over(seen))
              .filter((F.col("kind") == "adapter") | (F.col("_n") == 1)).drop("_n"))
     part = (lines.filter(F.col("line").rlike(PART_NUMBER))
-            .groupBy("capture_id").agg(F.min_by(F.trim(F.regexp_extract("line", PART_NUMBER, 1)),
+            .groupBy("capture_id").agg(F.min_by(F.regexp_replace(F.regexp_extract("line", PART_NUMBER, 1), r"^\s+|\s+$", ""),
                                                 "line_no").alias("part")))
     serials = lines.filter(is_serial).select(
         "capture_id", "gateway_id", "line_no",
