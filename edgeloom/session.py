@@ -8,7 +8,9 @@ session; it is never replaced when present.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +43,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
     if checkpoint_dir and not shared_dir_setting(spark):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
         spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
@@ -71,3 +74,30 @@ def work_dir(spark: SparkSession, name: str) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
     return os.path.join(base.rstrip("/"), "edgeloom", name, uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers, once per application.
+
+    The package folder is zipped on the driver and added with ``addPyFile``, so
+    executors on other machines (and local workers started elsewhere) load the
+    same code as the driver.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="edgeloom-"), "edgeloom.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgeloom.session import ship_package
+
 TABLES = (
     "packets", "scores", "audio_chunks", "audio_files", "file_catalog",
     "word_hypotheses", "buffer_files", "adapter_listings", "runs",
@@ -18,5 +20,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table; Catalyst prunes columns and pushes filters into the scan."""
+    """Read one raw table; Catalyst prunes columns and pushes filters into the scan.
+
+    The first read of a session also ships this package to the Python workers.
+    """
+    ship_package(spark)
     return spark.read.parquet(table_path(data_dir, name))
