@@ -26,6 +26,8 @@ TARGET_DBFS = -20.0
 FRAME_MS = 20
 TRIM_THRESHOLD = 0.0004
 TRIM_PAD_MS = 120
+# Tail-mode trimming pads by a fixed number of samples.
+TAIL_PAD_SAMPLES = 1_600
 # Recognition windows: 500 ms long, 80 ms apart.
 WINDOW_MS = 500
 HOP_MS = 80
@@ -115,16 +117,18 @@ def frame_energies(x: np.ndarray, frame: int) -> np.ndarray:
 
 
 def trim_span(x: np.ndarray, rate: int, frame_ms: int = FRAME_MS, threshold: float = TRIM_THRESHOLD,
-              pad_ms: int = TRIM_PAD_MS) -> tuple[int, int, int]:
-    """(start, end, n_active): the span from the first to the last active frame, padded.
+              pad_ms: int = TRIM_PAD_MS, mode: str = "span") -> tuple[int, int, int]:
+    """(start, end, n_active): the kept span from the first to the last active frame, padded.
 
-    With fewer than two active frames the whole clip is kept.
+    ``span`` mode keeps the whole clip when fewer than two frames are active.
+    ``tail`` mode, used before single-pass refinement, pads by a fixed 1,600
+    samples and also trims around a single active frame.
     """
     frame = max(rate * frame_ms // 1000, 1)
-    pad = rate * pad_ms // 1000
+    pad = rate * pad_ms // 1000 if mode == "span" else TAIL_PAD_SAMPLES
     active = np.flatnonzero(frame_energies(x, frame) >= threshold)
     n = len(x)
-    if len(active) < 2:
+    if len(active) < (2 if mode == "span" else 1):
         return 0, n, int(len(active))
     start = max(0, int(active[0]) * frame - pad)
     end = min(n, (int(active[-1]) + 1) * frame + pad)
