@@ -87,15 +87,37 @@ def as_training_rows(features: DataFrame) -> DataFrame:
                            F.col("label_id").cast("double").alias("y"))
 
 
-def fit_classifier(train: DataFrame, reg: float = 0.01, max_iter: int = 100) -> LogisticRegressionModel:
+# Feature rows per partition of a cached training table (136 doubles each: about 60 MB).
+ROWS_PER_PARTITION = 50_000
+
+
+def cached_training_table(rows: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Cache the training rows in partitions sized by their count.
+
+    Every optimiser iteration is one pass over this table, so its partition
+    count sets the per-iteration task count: one partition for a small corpus,
+    ``count / rows_per_partition`` for a large one.
+    """
+    first = rows.persist()
+    n = first.count()
+    parts = max(1, -(-n // rows_per_partition))
+    current = first.rdd.getNumPartitions()
+    sized = first.coalesce(parts) if parts < current else first.repartition(parts)
+    sized = sized.persist()
+    sized.count()
+    first.unpersist()
+    return sized
+
+
+def fit_classifier(train: DataFrame, reg: float = 0.01, max_iter: int = 50) -> LogisticRegressionModel:
     """Multinomial logistic regression on the standardised feature vectors."""
     lr = LogisticRegression(featuresCol="features", labelCol="y", family="multinomial",
-                            regParam=reg, elasticNetParam=0.0, maxIter=max_iter, tol=1e-6)
+                            regParam=reg, elasticNetParam=0.0, maxIter=max_iter, tol=1e-5)
     return lr.fit(train)
 
 
 def fit_teacher(train: DataFrame, n_classes: int, hidden: int = 64, seed: int = SEED,
-                max_iter: int = 100):
+                max_iter: int = 50):
     """A wider multilayer perceptron used as the distillation teacher."""
     n_features = len(train.select("features").first()[0])
     mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="y",
@@ -142,9 +164,9 @@ def distillation_rows(soft: DataFrame, alpha: float = DISTILL_ALPHA) -> DataFram
         F.col("w") > 0)
 
 
-def fit_student(rows: DataFrame, reg: float = 0.01, max_iter: int = 100) -> LogisticRegressionModel:
+def fit_student(rows: DataFrame, reg: float = 0.01, max_iter: int = 50) -> LogisticRegressionModel:
     lr = LogisticRegression(featuresCol="features", labelCol="y", weightCol="w",
-                            family="multinomial", regParam=reg, maxIter=max_iter, tol=1e-6)
+                            family="multinomial", regParam=reg, maxIter=max_iter, tol=1e-5)
     return lr.fit(rows)
 
 

@@ -59,7 +59,7 @@ def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit(spark: SparkSession, data_dir: str):
     feats, ids = _features(spark, data_dir, augment_train=True)
-    rows = clf.as_training_rows(feats).persist()
+    rows = clf.cached_training_table(clf.as_training_rows(feats))
     model = clf.fit_classifier(rows.filter(F.col("split") == "train"))
     return model, rows, ids
 
@@ -82,7 +82,7 @@ def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def distill_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class: validation hits of the teacher and of the distilled student, and their agreement."""
     feats, ids = _features(spark, data_dir, augment_train=True)
-    rows = clf.as_training_rows(feats).persist()
+    rows = clf.cached_training_table(clf.as_training_rows(feats))
     train = rows.filter(F.col("split") == "train")
     n_classes = ids.count()
     teacher = clf.fit_teacher(train, n_classes)
