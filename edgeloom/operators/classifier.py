@@ -143,7 +143,7 @@ def per_class_accuracy(pred: DataFrame) -> DataFrame:
 def confusion(pred: DataFrame, ids: DataFrame) -> DataFrame:
     """Counts per (label, predicted label) pair that occurs."""
     names = ids.select(F.col("label_id").alias("predicted_id"), F.col("label").alias("predicted"))
-    return (pred.join(F.broadcast(names), "predicted_id", "left")
+    return (pred.join(names, "predicted_id", "left")
             .groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -5,11 +5,14 @@ detection ships that second, oldest first, and a near-silent second drops
 non-target detections.  Here the kept microphone audio (``audio_chunks``) is
 joined to detections by time: both sides are cut into 1 s sample buckets and
 equi-joined on (device, boot, bucket), so the join is a plain hash join that
-spreads a busy device over its buckets.
+spreads a busy device over its buckets.  Each detection meets at most the
+chunks that overlap its one-second window, so grouping per detection stays small.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,26 +30,39 @@ PRETRIGGER_SCHEMA = ("device_id string, boot_id int, t_ms long, n_known int, abs
                      "pcm binary")
 
 
-def _assemble(window: int):
-    def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        head = pdf.iloc[0]
-        end = int(head["t_ms"]) * SAMPLES_PER_MS
-        start = end - window
-        buf = np.zeros(window, dtype=np.int16)
-        known = np.zeros(window, dtype=bool)
-        chunks = pdf.dropna(subset=["start_sample"]).sort_values("start_sample")
-        for s0, samples in zip(chunks["start_sample"].tolist(), chunks["samples"].tolist()):
-            arr = np.asarray(samples, dtype=np.int16)
-            lo, hi = max(int(s0), start, 0), min(int(s0) + len(arr), end)
-            if hi <= lo:
-                continue
-            buf[lo - start:hi - start] = arr[lo - int(s0):hi - int(s0)]
-            known[lo - start:hi - start] = True
-        abs_mean = int(np.abs(buf.astype(np.int64)).sum() // window)
-        return pd.DataFrame({
-            "device_id": [head["device_id"]], "boot_id": [np.int32(head["boot_id"])],
-            "t_ms": [int(head["t_ms"])], "n_known": [np.int32(known.sum())],
-            "abs_mean": [np.int32(abs_mean)], "pcm": [buf.astype("<i2").tobytes()]})
+def assemble_window(end: int, chunks, window: int = WINDOW_SAMPLES) -> tuple[np.ndarray, int]:
+    """The ``window`` samples before sample ``end`` from (start_sample, samples) chunks.
+
+    Chunks are laid down in ``start_sample`` order, so where they overlap the
+    later start wins; uncovered samples and those before index 0 stay 0.
+    Returns the samples and how many of them came from a chunk.
+    """
+    start = end - window
+    buf = np.zeros(window, dtype=np.int16)
+    known = np.zeros(window, dtype=bool)
+    for s0, samples in sorted(chunks, key=lambda c: c[0]):
+        arr = np.asarray(samples, dtype=np.int16)
+        lo, hi = max(int(s0), start, 0), min(int(s0) + len(arr), end)
+        if hi <= lo:
+            continue
+        buf[lo - start:hi - start] = arr[lo - int(s0):hi - int(s0)]
+        known[lo - start:hi - start] = True
+    return buf, int(known.sum())
+
+
+def _assemble_batches(window: int):
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            n_known, abs_mean, pcm = [], [], []
+            for t_ms, chunks in zip(pdf["t_ms"], pdf["chunks"]):
+                pieces = [(c["start_sample"], c["samples"]) for c in (chunks if chunks is not None else [])]
+                buf, known = assemble_window(int(t_ms) * SAMPLES_PER_MS, pieces, window)
+                n_known.append(known)
+                abs_mean.append(int(np.abs(buf.astype(np.int64)).sum() // window))
+                pcm.append(buf.astype("<i2").tobytes())
+            yield pd.DataFrame({"device_id": pdf["device_id"], "boot_id": pdf["boot_id"],
+                                "t_ms": pdf["t_ms"], "n_known": np.asarray(n_known, np.int32),
+                                "abs_mean": np.asarray(abs_mean, np.int32), "pcm": pcm})
     return build
 
 
@@ -74,7 +90,11 @@ def capture_pretrigger(detections: DataFrame, audio_chunks: DataFrame,
                         & (F.col("start_sample") + F.col("_len") > F.col("_end") - window)))
              .select(*DEVICE_KEYS, "t_ms", "start_sample", "samples")
              .dropDuplicates([*DEVICE_KEYS, "t_ms", "start_sample"]))
-    out = pairs.groupBy(*DEVICE_KEYS, "t_ms").applyInPandas(_assemble(window), PRETRIGGER_SCHEMA)
+    # One row per detection with its few overlapping chunks, then one Arrow-batched
+    # Python pass assembles many detections per batch.
+    grouped = pairs.groupBy(*DEVICE_KEYS, "t_ms").agg(F.collect_list(
+        F.when(F.col("start_sample").isNotNull(), F.struct("start_sample", "samples"))).alias("chunks"))
+    out = grouped.mapInPandas(_assemble_batches(window), PRETRIGGER_SCHEMA)
     return out.withColumn("pcm_sha256", F.sha2("pcm", 256))
 
 

@@ -84,11 +84,11 @@ def stratified_split(manifest: DataFrame, quotas: DataFrame, seed: int = SPLIT_S
     """Each manifest row of a kept class with its label id and split ('train' or 'val').
 
     Within a class rows are ordered by a seeded hash of the path; the first
-    ``n_val`` go to validation.  The quota table is one row per class and is
-    broadcast.
+    ``n_val`` go to validation.  The quota table has one row per class; Spark
+    broadcasts it when its measured size is under the broadcast threshold.
     """
     h = _seeded_hash(seed)
-    rows = (manifest.join(F.broadcast(quotas.select("label", "label_id", "n_val")), "label")
+    rows = (manifest.join(quotas.select("label", "label_id", "n_val"), "label")
             .withColumn("_h", h))
     numbered = running_row_number(rows, ["label"], ["_h", "path"], F.shiftright("_h", 48), "_pos")
     return numbered.select(
