@@ -25,6 +25,12 @@ SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS label_i
 FROM ({CLASS_COUNTS_SQL}) c
 """
 
+ENCODED_LABELS_SQL = f"""
+SELECT label, label_id,
+       list_transform(range(k), lambda i: CAST(CASE WHEN i = label_id THEN 1 ELSE 0 END AS TINYINT)) AS one_hot
+FROM (SELECT *, count(*) OVER () AS k FROM ({LABEL_IDS_SQL}) i) x
+"""
+
 CLASS_SPLIT_SIZES_SQL = f"""
 WITH c AS (SELECT label, n, n // 5 AS fl, n % 5 AS rem FROM ({CLASS_COUNTS_SQL}) x),
 t AS (SELECT (sum(n) + 4) // 5 - sum(fl) AS owed FROM c),
