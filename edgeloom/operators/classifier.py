@@ -43,10 +43,12 @@ def _feature_batches(augment_train: bool):
             rows = []
             for r in pdf.to_dict("records"):
                 draws = {"stretch": None, "gain_db": None, "snr_db": None}
-                ok = r["error"] is None and r["pcm"] is not None and len(r["pcm"]) > 0
+                decoded = audio.decode_wav(r["content"])
+                ok = not isinstance(decoded, str) and len(decoded[2]) > 0
                 if ok:
                     try:
-                        x = fe.prepare_waveform(audio.pcm_array(r["pcm"]), _rng(r["clip_seed"]))
+                        pcm = audio.resample_linear(decoded[2], decoded[0])
+                        x = fe.prepare_waveform(pcm, _rng(r["clip_seed"]))
                         if augment_train and r["split"] == "train":
                             x, draws = fe.augment(x, _rng(r["aug_seed"]))
                         spec = fe.spectrogram(x)
@@ -62,22 +64,17 @@ def _feature_batches(augment_train: bool):
     return run
 
 
-def clip_features(clips: DataFrame, split: DataFrame, counters: DataFrame | None = None,
-                  augment_train: bool = False, seed: int = SEED) -> DataFrame:
-    """Spectrogram and summary vector of every split row; zeros when a clip fails.
+def clip_features(files: DataFrame, augment_train: bool = False, seed: int = SEED) -> DataFrame:
+    """Spectrogram and summary vector of every clip; zeros when a clip does not decode.
 
-    ``clips`` carries decoded 16 kHz ``pcm`` and ``error`` per path; ``split``
-    the path, label, label_id and split; ``counters`` (path, seed) the
-    training counter seeds that drive augmentation.
+    ``files`` carries path, content, label, label_id and split.  Decoding,
+    resampling to 16 kHz, preparation, augmentation (training rows, seeded per
+    path) and the front end run in one Arrow-batched pass where the files are,
+    so audio bytes are never shuffled.
     """
-    rows = split.join(clips.select("path", "pcm", "error"), "path", "left")
-    rows = rows.withColumn("clip_seed", F.xxhash64(F.lit(seed), F.lit("prepare"), F.col("path")))
-    if counters is not None:
-        rows = rows.join(counters.select("path", F.col("seed").alias("aug_seed")), "path", "left")
-    else:
-        rows = rows.withColumn("aug_seed", F.xxhash64(F.lit(seed), F.lit("augment"), F.col("path")))
-    rows = rows.withColumn("aug_seed", F.coalesce("aug_seed", F.lit(0).cast("long")))
-    return rows.select("path", "label", "label_id", "split", "pcm", "error", "clip_seed",
+    rows = (files.withColumn("clip_seed", F.xxhash64(F.lit(seed), F.lit("prepare"), F.col("path")))
+            .withColumn("aug_seed", F.xxhash64(F.lit(seed), F.lit("augment"), F.col("path"))))
+    return rows.select("path", "label", "label_id", "split", "content", "clip_seed",
                        "aug_seed").mapInPandas(_feature_batches(augment_train), FEATURE_SCHEMA)
 
 

@@ -9,7 +9,7 @@ third of the corpus is still numbered by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeloom.operators.prefix import running_row_number
@@ -22,18 +22,24 @@ MIN_CLASS_ROWS = 2
 NAME_LABEL = r"^([A-Za-z0-9-]+)_"
 
 
-def build_manifest(files: DataFrame) -> DataFrame:
-    """Path and label of every file whose path ends in lower-case '.wav'.
+def is_manifest_file(path: Column) -> Column:
+    """Corpus files of the manifest: paths ending in lower-case '.wav'."""
+    return path.endswith(".wav")
 
-    The label is the lower-cased leading ``[A-Za-z0-9-]+`` of the name when an
-    underscore follows it, else the lower-cased parent folder name.
-    """
-    path = F.col("path")
+
+def manifest_label(path: Column) -> Column:
+    """The lower-cased leading ``[A-Za-z0-9-]+`` of the name when an underscore
+    follows it, else the lower-cased parent folder name."""
     name = F.substring_index(path, "/", -1)
     folder = F.substring_index(F.regexp_extract(path, r"^(.*)/[^/]*$", 1), "/", -1)
     from_name = F.nullif(F.regexp_extract(name, NAME_LABEL, 1), F.lit(""))
-    return (files.filter(path.endswith(".wav"))
-            .select("path", F.lower(F.coalesce(from_name, folder)).alias("label")))
+    return F.lower(F.coalesce(from_name, folder))
+
+
+def build_manifest(files: DataFrame) -> DataFrame:
+    """Path and label of every file whose path ends in lower-case '.wav'."""
+    path = F.col("path")
+    return files.filter(is_manifest_file(path)).select("path", manifest_label(path).alias("label"))
 
 
 def class_counts(manifest: DataFrame, min_rows: int = MIN_CLASS_ROWS) -> DataFrame:
@@ -96,6 +102,34 @@ def stratified_split(manifest: DataFrame, quotas: DataFrame, seed: int = SPLIT_S
         F.when(F.col("_pos") < F.col("n_val"), F.lit("val")).otherwise(F.lit("train")).alias("split"))
 
 
+def split_thresholds(manifest: DataFrame, quotas: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """Per kept class: label, label_id and the last (hash, path) that goes to validation.
+
+    A row belongs to validation exactly when its (hash, path) is not after its
+    class's threshold, so the split of any table holding ``path`` and ``label``
+    can be decided row by row after joining this one-row-per-class table; wide
+    rows such as audio never need to move.  Classes without validation rows
+    have null thresholds.
+    """
+    h = _seeded_hash(seed)
+    rows = (manifest.select("path", "label").join(quotas.select("label", "n_val"), "label")
+            .withColumn("_h", h))
+    numbered = running_row_number(rows, ["label"], ["_h", "path"], F.shiftright("_h", 48), "_pos")
+    last = numbered.filter(F.col("_pos") == F.col("n_val") - 1).select(
+        "label", F.col("_h").alias("val_hash"), F.col("path").alias("val_path"))
+    return quotas.select("label", "label_id").join(last, "label", "left")
+
+
+def split_of(label_thresholds: DataFrame, rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """``rows`` (with path and label) of kept classes, with label_id and split, decided per row."""
+    h = _seeded_hash(seed)
+    val = (F.col("val_hash").isNotNull()
+           & ((h < F.col("val_hash")) | ((h == F.col("val_hash")) & (F.col("path") <= F.col("val_path")))))
+    return (rows.join(label_thresholds, "label")
+            .withColumn("split", F.when(val, F.lit("val")).otherwise(F.lit("train")))
+            .drop("val_hash", "val_path"))
+
+
 def batch_examples(split: DataFrame, seed: int = SPLIT_SEED, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Training rows in a seeded shuffled order: position as counter seed, and its batch.
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators import audio, classifier as clf, training as train_ops
 from edgeloom.operators import recognize as rec
-from edgeloom.plans import training
 from edgeloom.session import work_dir
 from edgeloom.sources.tables import read_table
 
@@ -28,23 +27,39 @@ def _clips(spark: SparkSession, data_dir: str, steps=RESAMPLE, any_case: bool =
     return audio.apply_steps(wav, steps)
 
 
+def _labelled_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Manifest files with their content, label, label_id and split, and the class ids.
+
+    The split is decided per row against a one-row-per-class threshold table,
+    so the content column stays where it was read.
+    """
+    files = read_table(spark, data_dir, "audio_files").select("path", "content")
+    manifest = train_ops.build_manifest(files.select("path"))
+    if manifest.isEmpty():
+        raise ValueError(f"no WAV file found under {data_dir}")
+    counts = train_ops.class_counts(manifest)
+    ids = train_ops.encode_labels(counts).select("label", "label_id")
+    quotas = train_ops.split_quotas(counts.join(ids, "label"))
+    thresholds = train_ops.split_thresholds(manifest, quotas)
+    labelled = files.filter(train_ops.is_manifest_file(F.col("path"))).withColumn(
+        "label", train_ops.manifest_label(F.col("path")))
+    return train_ops.split_of(thresholds, labelled), ids
+
+
 def _features(spark: SparkSession, data_dir: str, augment_train: bool) -> tuple[DataFrame, DataFrame]:
-    _, quotas, split = training._split(spark, data_dir, require_files=True)
-    counters = train_ops.batch_examples(split)
-    feats = clf.clip_features(_clips(spark, data_dir), split, counters, augment_train)
-    return feats, quotas.select("label", "label_id")
+    files, ids = _labelled_files(spark, data_dir)
+    return clf.clip_features(files, augment_train), ids
 
 
 def prepare_waveforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every split clip prepared for training: level, length and how much of it is signal."""
-    _, _, split = training._split(spark, data_dir, require_files=True)
-    feats = clf.clip_features(_clips(spark, data_dir), split, augment_train=False)
+    feats, _ = _features(spark, data_dir, augment_train=False)
     return feats.select("path", "label", "split", "ok", "n_frames",
                         F.aggregate(F.col("features"), F.lit(0.0), lambda a, v: a + v).alias("level"))
 
 
 def augment_clips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeded stretch, gain and noise drawn for every training clip, by its counter seed."""
+    """Seeded stretch, gain and noise drawn for every training clip (seeded by its path)."""
     feats, _ = _features(spark, data_dir, augment_train=True)
     return feats.filter(F.col("split") == "train").select(
         "path", "label", "ok", "stretch", "gain_db", "snr_db")

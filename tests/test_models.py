@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from edgeloom.operators import frontend as fe
 from edgeloom.operators import recognize as rec
 from edgeloom.operators.packets import wav_header
-from edgeloom.plans import models
+from edgeloom.plans import models, training
 
 TONES = {"up": 400.0, "go": 1000.0, "stop": 2500.0}
 
@@ -76,6 +76,8 @@ def test_classifier_beats_majority_and_repeats(spark, tone_corpus):
     again = {r["label"]: (r["n_val"], r["n_correct"])
              for r in models.train_classifier(spark, tone_corpus).collect()}
     assert again == first
+    quotas = {r["label"]: r["n_val"] for r in training.build_training_set(spark, tone_corpus).collect()}
+    assert quotas == {k: v for k, (v, _) in first.items()}
     conf = models.evaluate_classifier(spark, tone_corpus).collect()
     per_label = {}
     for r in conf:

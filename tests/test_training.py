@@ -84,3 +84,13 @@ def test_training_set_fails_without_wav(spark, scratch_dir):
         f"{scratch_dir}/audio_files.parquet")
     with pytest.raises(ValueError):
         training.build_training_set(spark, scratch_dir)
+
+
+def test_row_local_split_equals_numbered_split(spark):
+    sizes = {"on": 300, "off": 41, "noise": 6, "pair": 2, "solo": 1}
+    manifest = _synthetic(spark, sizes)
+    quotas = _quotas(spark, manifest)
+    numbered = ops.stratified_split(manifest, quotas)
+    local = ops.split_of(ops.split_thresholds(manifest, quotas), manifest)
+    cols = ["path", "label", "label_id", "split"]
+    assert sorted(numbered.select(*cols).collect()) == sorted(local.select(*cols).collect())
