@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators import audio, classifier as clf, training as train_ops
 from edgeloom.operators import recognize as rec
+from edgeloom.operators import words
 from edgeloom.session import work_dir
 from edgeloom.sources.tables import read_table
 
@@ -134,3 +135,21 @@ def recognize_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = [names[i] for i in range(len(names))]
     clips = audio.decoded(_clips(spark, data_dir, CONDITION, any_case=True))
     return rec.recognize_views(clips, rec.classifier_recognizer(weights, intercepts, labels))
+
+
+def recognize_and_fuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classify-and-rename chain on fresh recogniser output, next to the logged words' label.
+
+    Hypotheses from :func:`recognize_clips` go through keyword scoring, per-view
+    decisions and view fusion, exactly as the logged ``word_hypotheses`` do; each
+    clip's fused label is set beside the label fused from the logged words.
+    """
+    fresh = words.fuse_decisions(words.decide_labels(words.score_keywords(
+        recognize_clips(spark, data_dir))))
+    logged = words.fuse_decisions(words.decide_labels(words.score_keywords(
+        read_table(spark, data_dir, "word_hypotheses"))))
+    both = fresh.alias("f").join(logged.alias("l"), "clip_path", "full")
+    return both.select(
+        "clip_path", F.col("f.label").alias("label"), F.col("f.conf").alias("conf"),
+        F.col("f.source").alias("source"), F.col("l.label").alias("logged_label"),
+        (F.col("f.label").eqNullSafe(F.col("l.label"))).alias("agree"))

@@ -33,6 +33,12 @@ def tone_corpus(spark, tmp_path_factory):
         "length", F.length("content").cast("long")).withColumn(
         "modification_time", F.current_timestamp())
     df.write.parquet(os.path.join(folder, "audio_files.parquet"))
+    # Made-up logged recogniser words for two clips.
+    spark.createDataFrame([
+        ("/corpus/go/go_0.wav", "whole", None, 0, "off", 0.9, True, "off"),
+        ("/corpus/up/up_0.wav", "whole", None, 0, "on", 0.7, True, "on"),
+    ], "clip_path string, view string, window_idx int, pos int, word string, conf double, "
+       "is_final boolean, transcript string").write.parquet(os.path.join(folder, "word_hypotheses.parquet"))
     return folder
 
 
@@ -113,3 +119,12 @@ def test_clip_views_shapes():
     assert [v[0] for v in views[:2]] == ["whole", "trimmed"]
     assert len([v for v in views if v[0] == "windowed"]) == 7
     assert rec.clip_views(np.zeros(0, np.int16))[2:] == []
+
+
+def test_recognize_and_fuse(spark, tone_corpus):
+    rows = models.recognize_and_fuse(spark, tone_corpus).collect()
+    paths = [r["clip_path"] for r in rows]
+    assert len(paths) == len(set(paths)) == 45
+    logged = {r["clip_path"]: r["logged_label"] for r in rows if r["logged_label"]}
+    assert logged == {"/corpus/go/go_0.wav": "off", "/corpus/up/up_0.wav": "on"}
+    assert all(r["agree"] == (r["label"] == r["logged_label"]) for r in rows)
