@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.operators import audio as ops
+from edgeloom.session import ensure_shared_dir
 from edgeloom.sources.tables import read_table
 
 DECODE = [ops.step_decode]
@@ -85,6 +86,7 @@ def write_conditioned(files: DataFrame, clips_dir: str, rejects_dir: str, steps=
     The chain runs once: its output is checkpointed, then split into the two tables.
     """
     out = ops.apply_steps(ops.wav_rows(files.select("path", "content")), steps or CONDITION)
+    ensure_shared_dir(out.sparkSession)
     out = out.checkpoint()
     ops.decoded(out).write.mode("overwrite").parquet(clips_dir)
     ops.rejected(out).write.mode("overwrite").parquet(rejects_dir)

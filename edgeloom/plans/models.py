@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from edgeloom.operators import audio, classifier as clf, training as train_ops
 from edgeloom.operators import recognize as rec
 from edgeloom.operators import words
-from edgeloom.session import work_dir
+from edgeloom.session import ensure_shared_dir, work_dir
 from edgeloom.sources.tables import read_table
 
 RESAMPLE = [audio.step_decode, audio.step_resample]
@@ -41,7 +41,10 @@ def _labelled_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     counts = train_ops.class_counts(manifest)
     ids = train_ops.encode_labels(counts).select("label", "label_id")
     quotas = train_ops.split_quotas(counts.join(ids, "label"))
-    thresholds = train_ops.split_thresholds(manifest, quotas)
+    # One row per class: written once so the class statistics are not re-derived
+    # from the file listing by every later use.
+    ensure_shared_dir(spark)
+    thresholds = train_ops.split_thresholds(manifest, quotas).checkpoint(eager=True)
     labelled = files.filter(train_ops.is_manifest_file(F.col("path"))).withColumn(
         "label", train_ops.manifest_label(F.col("path")))
     return train_ops.split_of(thresholds, labelled), ids

@@ -67,12 +67,29 @@ def shared_dir_setting(spark: SparkSession) -> str | None:
     return None
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of job ``name`` under the shared folder."""
+def ensure_shared_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, also registered as the context's checkpoint folder.
+
+    The cluster names it in ``spark.checkpoint.dir``.  Only a local-mode session
+    without that setting gets a fresh scratch folder of its own (its one machine
+    is then all the cluster there is); a cluster session without it is an error.
+    """
     base = shared_dir_setting(spark)
+    sc = spark.sparkContext
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        base = os.path.join(tempfile.mkdtemp(prefix="run-"), "checkpoints")
+        spark.conf.set("spark.checkpoint.dir", base)
+    if not sc._jsc.sc().getCheckpointDir().isDefined():
+        sc.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of job ``name`` under the shared folder."""
+    base = ensure_shared_dir(spark)
     return os.path.join(base.rstrip("/"), "edgeloom", name, uuid.uuid4().hex)
 
 
