@@ -83,19 +83,32 @@ def _fit(spark: SparkSession, data_dir: str):
     return model, rows, ids
 
 
+def _release(result: DataFrame, rows: DataFrame) -> DataFrame:
+    """Write the result once to the shared folder, then drop the cached training rows.
+
+    The results are per class or per clip, far smaller than the feature table,
+    so nothing stays cached in the session after the query is built.
+    """
+    ensure_shared_dir(result.sparkSession)
+    out = result.checkpoint(eager=True)
+    rows.unpersist()
+    return out
+
+
 def train_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the keyword classifier on the training split; per class, validation hits."""
     model, rows, _ = _fit(spark, data_dir)
     model.write().overwrite().save(model_dir or os.path.join(work_dir(spark, "keyword_model"), "model"))
     pred = clf.predictions(model, rows.filter(F.col("split") == "val"))
-    return clf.per_class_accuracy(pred).select("label", "label_id", "n_val", "n_correct")
+    return _release(clf.per_class_accuracy(pred).select("label", "label_id", "n_val", "n_correct"),
+                    rows)
 
 
 def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction counts per (label, predicted label) on the validation split."""
     model, rows, ids = _fit(spark, data_dir)
     pred = clf.predictions(model, rows.filter(F.col("split") == "val"))
-    return clf.confusion(pred, ids)
+    return _release(clf.confusion(pred, ids), rows)
 
 
 def distill_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,18 +125,19 @@ def distill_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     s_pred = clf.predictions(student, val).select("path", "label", "label_id",
                                                   F.col("predicted_id").alias("s_id"))
     both = s_pred.join(t_pred, "path")
-    return (both.groupBy("label", "label_id")
-            .agg(F.count(F.lit(1)).alias("n_val"),
-                 F.count(F.when(F.col("t_id") == F.col("label_id"), 1)).alias("teacher_correct"),
-                 F.count(F.when(F.col("s_id") == F.col("label_id"), 1)).alias("student_correct"),
-                 F.count(F.when(F.col("s_id") == F.col("t_id"), 1)).alias("agree")))
+    return _release(both.groupBy("label", "label_id")
+                    .agg(F.count(F.lit(1)).alias("n_val"),
+                         F.count(F.when(F.col("t_id") == F.col("label_id"), 1)).alias("teacher_correct"),
+                         F.count(F.when(F.col("s_id") == F.col("label_id"), 1)).alias("student_correct"),
+                         F.count(F.when(F.col("s_id") == F.col("t_id"), 1)).alias("agree")), rows)
 
 
 def score_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clip: int8 class scores of the classifier, the input of the on-device smoother."""
     model, rows, _ = _fit(spark, data_dir)
     pred = clf.int8_scores(clf.predictions(model, rows))
-    return pred.select("path", "label", "split", "scores", F.col("predicted_id").alias("top_class"))
+    return _release(pred.select("path", "label", "split", "scores",
+                                F.col("predicted_id").alias("top_class")), rows)
 
 
 def recognize_clips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +146,8 @@ def recognize_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     The recogniser is the keyword classifier fitted on the training split; its
     coefficients (classes x features) travel to the tasks with the function.
     """
-    model, _, ids = _fit(spark, data_dir)
+    model, rows, ids = _fit(spark, data_dir)
+    rows.unpersist()
     weights, intercepts = clf.coefficients(model)
     names = {r["label_id"]: r["label"] for r in ids.collect()}
     labels = [names[i] for i in range(len(names))]
