@@ -155,3 +155,37 @@ def test_hll_active_devices_exact_when_small(spark, sf001):
     exact = dict(rows_of(pk.groupBy(F.to_date("received_at").alias("d"))
                          .agg(F.countDistinct("device_id"))))
     assert got == exact
+
+
+def test_segments_carry_across_seq_chunks(spark, sf001):
+    # Made-up packets of one busy device whose seq crosses two chunk boundaries, with a
+    # copy, a status packet, a short result and a result whose audio spans the boundary.
+    rng = np.random.default_rng(3)
+    rows, pid = [], 0
+
+    def add(seq, ch, payload):
+        nonlocal pid
+        pid += 1
+        rows.append((pid, "AA:BB", 1, seq, pd.Timestamp("2026-03-01") + pd.Timedelta(seconds=seq),
+                     ch, payload))
+
+    add(5, AUD, bytes(rng.integers(0, 256, 240, dtype=np.uint8)))
+    base = ops.SEQ_CHUNK - 100
+    add(base, RES, bytes([1, 1, 90, 0, 0, 0, 0, 0]))
+    for k in range(1, 300):
+        add(base + k, AUD, bytes(rng.integers(0, 256, 240, dtype=np.uint8)))
+    add(base + 150, "5b2a0003-7c3e-4d1a-9f00-a1b2c3d4e5f6", b"status")
+    add(2 * ops.SEQ_CHUNK + 7, RES, bytes([1, 0, 90, 0]))
+    for k in range(1, 140):
+        add(2 * ops.SEQ_CHUNK + 10 + k, AUD, bytes(rng.integers(0, 256, 240, dtype=np.uint8)))
+    rows.append(rows[3])
+    pdf = pd.DataFrame(rows, columns=["packet_id", "device_id", "boot_id", "seq", "received_at",
+                                      "channel", "payload"])
+    packets = spark.createDataFrame(pdf, "packet_id long, device_id string, boot_id int, seq long, "
+                                         "received_at timestamp, channel string, payload binary")
+    vocab = spark.read.parquet(f"{sf001}/class_vocab.parquet")
+    want, _, _ = replay(pdf, vocab.toPandas())
+    cols = ["device_id", "boot_id", "clip_idx", "label", "first_seq", "last_seq", "pcm_sha256"]
+    got = rows_of(ops.capture_clips(packets, vocab), cols)
+    assert got == want and len(got) == 3
+    assert {r[3] for r in got} == {want[0][3]}
