@@ -70,6 +70,9 @@ def test_chunking_does_not_change_results(spark, sf001):
     narrow = ops.fire_detections(ops.smooth_scores(acc, vocab, chunk_ms=1000), chunk_ms=700)
     cols = ["device_id", "boot_id", "t_ms", "class_idx", "label", "score"]
     assert rows_of(wide, cols) == rows_of(narrow, cols)
+    small = ops.accept_scores(scores, vocab, seq_chunk=7)
+    acc_cols = ["device_id", "boot_id", "seq", "accepted", "reason"]
+    assert rows_of(small, acc_cols) == rows_of(acc, acc_cols)
 
 
 def test_suppression_boundary(spark):
