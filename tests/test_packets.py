@@ -189,3 +189,15 @@ def test_segments_carry_across_seq_chunks(spark, sf001):
     got = rows_of(ops.capture_clips(packets, vocab), cols)
     assert got == want and len(got) == 3
     assert {r[3] for r in got} == {want[0][3]}
+
+
+def test_fold_over_many_small_batches(spark, sf001, expected):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "16")
+    try:
+        got = plans.capture_clips(spark, sf001)
+        cols = ["device_id", "boot_id", "clip_idx", "label", "first_seq", "last_seq", "pcm_sha256"]
+        assert sorted(rows_of(got, cols)) == expected[0]
+    finally:
+        spark.conf.set(key, before)
