@@ -105,3 +105,14 @@ def test_late_report_counts(spark, sf001):
     assert sum(r.n_rows for r in rep) == raw.count()
     for r in rep:
         assert r.n_rows == r.n_repeated + r.n_malformed + r.n_out_of_order + r.n_accepted
+
+
+def test_suppression_fold_over_small_batches(spark, sf001, expected):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "3")
+    try:
+        got = plans.detect_keywords(spark, sf001)
+        assert sorted(rows_of(got), key=str) == expected[1]
+    finally:
+        spark.conf.set(key, before)
