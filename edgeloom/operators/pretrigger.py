@@ -79,22 +79,22 @@ def capture_pretrigger(detections: DataFrame, audio_chunks: DataFrame,
               .withColumn("bucket", F.explode(F.sequence(
                   F.floor(F.col("start_sample") / window),
                   F.floor((F.col("start_sample") + F.col("_len") - 1) / window)))))
-    det = (detections.select(*DEVICE_KEYS, "t_ms").distinct()
+    detected = detections.select(*DEVICE_KEYS, "t_ms").distinct()
+    det = (detected
            .withColumn("_end", F.col("t_ms") * SAMPLES_PER_MS)
            .withColumn("bucket", F.explode(F.sequence(
                F.floor((F.col("_end") - window) / window),
                F.floor((F.col("_end") - 1) / window)))))
-    pairs = (det.join(chunks, [*DEVICE_KEYS, "bucket"], "left")
-             .filter(F.col("start_sample").isNull()
-                     | ((F.col("start_sample") < F.col("_end"))
-                        & (F.col("start_sample") + F.col("_len") > F.col("_end") - window)))
+    pairs = (det.join(chunks, [*DEVICE_KEYS, "bucket"])
+             .filter((F.col("start_sample") < F.col("_end"))
+                     & (F.col("start_sample") + F.col("_len") > F.col("_end") - window))
              .select(*DEVICE_KEYS, "t_ms", "start_sample", "samples")
              .dropDuplicates([*DEVICE_KEYS, "t_ms", "start_sample"]))
     # One row per detection with its few overlapping chunks, then one Arrow-batched
     # Python pass assembles many detections per batch.
-    grouped = pairs.groupBy(*DEVICE_KEYS, "t_ms").agg(F.collect_list(
-        F.when(F.col("start_sample").isNotNull(), F.struct("start_sample", "samples"))).alias("chunks"))
-    out = grouped.mapInPandas(_assemble_batches(window), PRETRIGGER_SCHEMA)
+    grouped = pairs.groupBy(*DEVICE_KEYS, "t_ms").agg(
+        F.collect_list(F.struct("start_sample", "samples")).alias("chunks"))
+    out = detected.join(grouped, [*DEVICE_KEYS, "t_ms"], "left").mapInPandas(_assemble_batches(window), PRETRIGGER_SCHEMA)
     return out.withColumn("pcm_sha256", F.sha2("pcm", 256))
 
 
