@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.functions.time import parse_utc, utc_day
+
 EVENT_COLUMNS = ["event_id", "seq", "ts", "type", "level", "message", "source"]
 DEFAULT_LEVEL = "Info"
 # Default source per event type (exact type match); any other type gets FALLBACK_SOURCE.
@@ -24,8 +26,7 @@ FALLBACK_SOURCE = "System"
 
 def parse_event_time(col: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS' or the same with 'T', read as UTC; anything else is null."""
-    return F.coalesce(F.try_to_timestamp(col, F.lit("yyyy-MM-dd HH:mm:ss")),
-                      F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ss")))
+    return F.coalesce(parse_utc(col, "yyyy-MM-dd HH:mm:ss"), parse_utc(col, "yyyy-MM-dd'T'HH:mm:ss"))
 
 
 def default_source(type_col: Column) -> Column:
@@ -71,7 +72,7 @@ def tail_events(events: DataFrame, type_filter: str | None = "Profiling", n: int
 
 def daily_summary(events: DataFrame) -> DataFrame:
     """Events per UTC day, lower-cased type and level."""
-    return (events.groupBy(F.to_date("ts").alias("day"), F.lower("type").alias("type_norm"), "level")
+    return (events.groupBy(utc_day("ts").alias("day"), F.lower("type").alias("type_norm"), "level")
             .agg(F.count("*").alias("n")))
 
 
@@ -88,6 +89,6 @@ def classify_failures(log: DataFrame) -> DataFrame:
     """Ingest failures per day and class, from distinct raw log rows."""
     failures = log.distinct().filter(
         (F.col("level") == "Error") | F.lower("message").contains("failed"))
-    return (failures.groupBy(F.to_date(parse_event_time(F.col("timestamp"))).alias("day"),
+    return (failures.groupBy(utc_day(parse_event_time(F.col("timestamp"))).alias("day"),
                              failure_class(F.col("message")).alias("class"))
             .agg(F.count("*").alias("n")))

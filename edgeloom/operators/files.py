@@ -12,7 +12,6 @@ file per row; a failed write yields an error and no catalog row.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from edgeloom.functions.binary import le_uint, starts_with_bytes
+from edgeloom.sources.storage import qualified, write_bytes
 
 # Volume root that stored blobs and catalog paths live under.
 VOLUME_ROOT = "/Volumes/fleet/raw"
@@ -141,21 +141,16 @@ def catalog_rows(files: DataFrame, root: str = VOLUME_ROOT) -> DataFrame:
 STORE_SCHEMA = "path string, stored boolean, error string"
 
 
-def _store_batches(root_dir: str):
+def _store_batches(root_uri: str):
     def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             stored, errors = [], []
             for target, content in zip(pdf["file_path"], pdf["content"]):
-                local = os.path.join(root_dir, target.lstrip("/"))
                 try:
-                    os.makedirs(os.path.dirname(local), exist_ok=True)
-                    tmp = f"{local}.part-{os.getpid()}"
-                    with open(tmp, "wb") as fh:
-                        fh.write(content if content is not None else b"")
-                    os.replace(tmp, local)
+                    write_bytes(f"{root_uri}/{target.lstrip('/')}", content if content is not None else b"")
                     stored.append(True)
                     errors.append(None)
-                except OSError as exc:
+                except (OSError, ValueError) as exc:
                     stored.append(False)
                     errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"path": pdf["path"], "stored": stored, "error": errors})
@@ -165,12 +160,12 @@ def _store_batches(root_dir: str):
 def store_blobs(files: DataFrame, root_dir: str, root: str = VOLUME_ROOT) -> DataFrame:
     """Write each file's bytes under ``root_dir`` + its volume path, overwriting.
 
-    ``root_dir`` is a folder every executor can write (the mounted volume).  The
-    write goes to a temporary name first and is then renamed, so a retried task
-    leaves one whole file.  Returns path, stored and error per input row.
+    ``root_dir`` is a path or URI that every executor can write; a path without a
+    scheme belongs to the cluster's default file system.  Returns path, stored and
+    error per input row.
     """
     with_target = files.select("path", "content", volume_path(F.col("path"), root).alias("file_path"))
-    return with_target.mapInPandas(_store_batches(root_dir), STORE_SCHEMA)
+    return with_target.mapInPandas(_store_batches(qualified(files.sparkSession, root_dir).rstrip("/")), STORE_SCHEMA)
 
 
 def existing_table(spark: SparkSession, table_dir: str) -> DataFrame | None:

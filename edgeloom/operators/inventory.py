@@ -4,7 +4,7 @@ Gateways capture the text of their adapter listings in one of two formats:
 bracketed lines ``-> 0 [ usb kit 440012345 KB2608A 127.0.0.1 ]`` or key-value
 lines such as ``serialNumber = 123456`` and ``Part Number : KB4186C``.  Every
 capture is split into numbered lines with ``posexplode`` and each line is
-read with regular expressions; nothing leaves the JVM.
+read with column functions; nothing leaves the JVM.
 """
 
 from __future__ import annotations
@@ -12,11 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ADAPTER_LINE = r"->\s*\S+\s+\[\s*(\S+)\s+(\S+)\s+(\d{7,})\s+(\S+)"
-SERIAL_ENTRY = r"serialNumber\s*=\s*(\d+)"
-PART_NUMBER = r"Part Number\s*:\s*(.*)$"
-BARE_NUMBER = r"\b(\d{7,12})\b"
-
 FIND_COLUMNS = ["capture_id", "gateway_id", "line_no", "pos", "kind", "serial", "connection", "board"]
 
 
@@ -29,49 +24,58 @@ def capture_lines(captures: DataFrame) -> DataFrame:
         F.regexp_replace("raw", "\r", "").alias("line"))
 
 
+def _bracketed_words(line: Column) -> Column:
+    """The words between the brackets that follow an arrow."""
+    inside = F.substring_index(F.regexp_extract(line, r"->[^\[]*\[([^\]]*)\]", 1), "]", 1)
+    return F.filter(F.split(inside, r"\s+"), lambda word: word != "")
+
+
+def _named_value(line: Column, name: str) -> Column:
+    """What stands after the first colon of a line that begins with ``name``, trimmed; else null."""
+    label = F.trim(F.substring_index(line, ":", 1))
+    value = F.btrim(F.substring(line, F.length(F.substring_index(line, ":", 1)) + 2, F.length(line)), F.lit(" \t"))
+    return F.when(line.contains(":") & (label == name), value)
+
+
 def device_finds(captures: DataFrame) -> DataFrame:
-    """Adapters, serial entries and stray device numbers found in every capture."""
-    lines = capture_lines(captures)
-    is_adapter = F.col("line").rlike(ADAPTER_LINE)
-    is_serial = F.col("line").rlike(SERIAL_ENTRY)
-    adapters = lines.filter(is_adapter).select(
-        "capture_id", "gateway_id", "line_no", F.lit(0).alias("pos"), F.lit("adapter").alias("kind"),
-        F.regexp_extract("line", ADAPTER_LINE, 3).alias("serial"),
-        F.lower(F.regexp_extract("line", ADAPTER_LINE, 1)).alias("connection"),
-        F.regexp_extract("line", ADAPTER_LINE, 4).alias("board"))
-    numbers = lines.filter(~is_adapter & ~is_serial).select(
-        "capture_id", "gateway_id", "line_no",
-        F.posexplode(F.regexp_extract_all("line", F.lit(BARE_NUMBER), F.lit(1))).alias("pos", "serial")
-    ).select("capture_id", "gateway_id", "line_no", "pos", F.lit("number").alias("kind"), "serial",
-             F.lit(None).cast("string").alias("connection"), F.lit(None).cast("string").alias("board"))
-    # A stray number counts only the first time its digits appear in the capture.
-    seen = Window.partitionBy("capture_id", "serial").orderBy("line_no", "pos")
-    first = (adapters.unionByName(numbers).withColumn("_n", F.row_number().over(seen))
-             .filter((F.col("kind") == "adapter") | (F.col("_n") == 1)).drop("_n"))
-    part = (lines.filter(F.col("line").rlike(PART_NUMBER))
-            .groupBy("capture_id").agg(F.min_by(F.regexp_replace(F.regexp_extract("line", PART_NUMBER, 1), r"^\s+|\s+$", ""),
-                                                "line_no").alias("part")))
-    serials = lines.filter(is_serial).select(
-        "capture_id", "gateway_id", "line_no",
-        F.posexplode(F.regexp_extract_all("line", F.lit(SERIAL_ENTRY), F.lit(1))).alias("pos", "serial")
-    ).join(part, "capture_id", "left").select(
-        "capture_id", "gateway_id", "line_no", "pos", F.lit("serial").alias("kind"), "serial",
-        F.lit(None).cast("string").alias("connection"), F.col("part").alias("board"))
-    return first.unionByName(serials).select(
-        "capture_id", "gateway_id", "line_no", F.col("pos").cast("int"), "kind", "serial",
-        "connection", "board")
-
-
-UNIQUE_ID = r"Unique ID\s*:\s*(.*)$"
+    """Adapters, stray device numbers and serial entries found in every capture.
+
+    ``pos`` counts the finds of one kind in a line from 1. A number that an earlier adapter or number
+    of its capture has is no find; a serial entry is one besides.
+    """
+    lines = capture_lines(captures).withColumn("words", _bracketed_words(F.col("line")))
+    keys = ["capture_id", "gateway_id", "line_no"]
+    is_adapter = (F.size("words") >= 4) & F.coalesce(F.get("words", F.lit(2)).rlike("^[0-9]{7,}$"), F.lit(False))
+    adapter = F.array(F.struct(F.lit("adapter").alias("kind"), F.get("words", F.lit(2)).alias("serial"),
+                               F.lower(F.get("words", F.lit(0))).alias("connection"), F.get("words", F.lit(3)).alias("board")))
+    none = F.lit(None).cast("string")
+    digits = F.filter(F.split("line", r"[^\p{L}\p{N}_]+"), lambda word: word.rlike("^[0-9]{7,12}$"))
+    numbers = F.transform(digits, lambda word: F.struct(F.lit("number").alias("kind"), word.alias("serial"),
+                                                        none.alias("connection"), none.alias("board")))
+    devices = lines.select(*keys, F.posexplode(F.when(is_adapter, adapter).otherwise(numbers)).alias("place", "find"))
+    seen = Window.partitionBy("capture_id", "find.serial").orderBy("line_no", "place")
+    in_line = Window.partitionBy("capture_id", "line_no").orderBy("place")
+    devices = (devices.withColumn("nth", F.row_number().over(seen))
+               .filter((F.col("find.kind") == "adapter") | (F.col("nth") == 1))
+               .select(*keys, F.row_number().over(in_line).alias("pos"), "find.*"))
+    part = _first_value(lines, "Part Number", "board")
+    serials = (lines.select(*keys, F.posexplode(F.regexp_extract_all("line", F.lit("serialNumber *= *([0-9]+)"), F.lit(1))).alias("place", "serial"))
+               .join(part, "capture_id", "left")
+               .select(*keys, (F.col("place") + 1).alias("pos"), F.lit("serial").alias("kind"), "serial",
+                       none.alias("connection"), "board"))
+    return devices.unionByName(serials).select(
+        "capture_id", "gateway_id", "line_no", F.col("pos").cast("int"), "kind", "serial", "connection", "board")
+
+
 # Name used for files whose gateway has no complete board identity.
 GATEWAY_DEVICE_NAME = "gateway"
 
 
-def _first_value(lines: DataFrame, pattern: str, name: str) -> DataFrame:
-    """Per capture: the first line's value for ``pattern``, whitespace trimmed."""
-    value = F.regexp_replace(F.regexp_extract("line", pattern, 1), r"^\s+|\s+$", "")
-    return (lines.filter(F.col("line").rlike(pattern))
-            .groupBy("capture_id").agg(F.min_by(value, "line_no").alias(name)))
+def _first_value(lines: DataFrame, name: str, column: str) -> DataFrame:
+    """Per capture: the value of the first line that names ``name``."""
+    value = _named_value(F.col("line"), name)
+    return (lines.filter(value.isNotNull())
+            .groupBy("capture_id").agg(F.min_by(value, "line_no").alias(column)))
 
 
 def gateway_identity(captures: DataFrame) -> DataFrame:
@@ -82,8 +86,8 @@ def gateway_identity(captures: DataFrame) -> DataFrame:
     """
     lines = capture_lines(captures)
     found = (captures.select("capture_id", "gateway_id", "captured_at")
-             .join(_first_value(lines, PART_NUMBER, "part_number"), "capture_id")
-             .join(_first_value(lines, UNIQUE_ID, "unique_id"), "capture_id")
+             .join(_first_value(lines, "Part Number", "part_number"), "capture_id")
+             .join(_first_value(lines, "Unique ID", "unique_id"), "capture_id")
              .filter((F.col("part_number") != "") & (F.col("unique_id") != "")))
     return (found.groupBy("gateway_id")
             .agg(F.max_by(F.struct("part_number", "unique_id", "capture_id"),

@@ -67,7 +67,10 @@ def sync_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tail_events(spark: SparkSession, data_dir: str, type_filter: str | None = "Profiling") -> DataFrame:
     """The 50 most recently appended events of one type (Profiling by default)."""
-    return ops.tail_events(sync_events(spark, data_dir), type_filter)
+    events = append_events(spark, data_dir)
+    if type_filter is not None:  # copies are equal, so only events of the type need to be compared
+        events = events.filter(F.lower("type") == type_filter.lower())
+    return ops.tail_events(ops.distinct_events(events).select(*ops.EVENT_COLUMNS), None)
 
 
 def event_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -227,6 +227,13 @@ def export_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.export_names(files, ops.fuse_decisions(_decisions(spark, data_dir)))
 
 
+def write_labeled(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Copy the bytes of every labelled clip to its target name in ``out_dir``, a path or URI; a rerun changes nothing."""
+    from edgeloom.plans.packets import write_files
+    files = read_table(spark, data_dir, "audio_files").select("path", "content")
+    write_files(export_labeled(spark, data_dir).join(files, "path"), "target_name", "content", out_dir)
+
+
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the catalog's label agrees with the recogniser's refined label."""
     catalog = read_table(spark, data_dir, "file_catalog")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from edgeloom.operators import packets as ops
 from edgeloom.operators import pretrigger as pre
 from edgeloom.operators import scores as score_ops
+from edgeloom.functions.time import utc_day
+from edgeloom.sources.storage import qualified, write_bytes
 from edgeloom.sources.tables import read_table
 
 CLIP_COLUMNS = ["device_id", "boot_id", "clip_idx", "label", "first_seq", "last_seq",
@@ -23,7 +25,9 @@ def _inputs(spark: SparkSession, data_dir: str):
 def decode_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, labelled rows of every accepted 8-byte result packet."""
     packets, vocab = _inputs(spark, data_dir)
-    dec = ops.decode_results(ops.classify_packets(packets), vocab)
+    # Copies are equal, so only the short result payloads need to be compared.
+    results = packets.filter((F.lower("channel") == ops.RESULT_CHANNEL) & (F.length("payload") == 8))
+    dec = ops.decode_results(ops.classify_packets(results), vocab)
     return dec.select("device_id", "boot_id", "seq", "version", "class_id", "score", "flags",
                       "device_ms", "label")
 
@@ -61,7 +65,7 @@ def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     it is exact while a day's devices fit its coupon list.
     """
     packets = read_table(spark, data_dir, "packets")
-    return (packets.groupBy(F.to_date("received_at").alias("day"))
+    return (packets.groupBy(utc_day("received_at").alias("day"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("device_id", 12)).alias("n_devices")))
 
 
@@ -69,14 +73,14 @@ def device_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and UTC day: packets received, clips assembled and detections fired."""
     packets, vocab = _inputs(spark, data_dir)
     pk = (packets.dropDuplicates(["packet_id"])
-          .groupBy("device_id", F.to_date("received_at").alias("day"))
+          .groupBy("device_id", utc_day("received_at").alias("day"))
           .agg(F.count("*").alias("n_packets")))
     clips = (ops.capture_clips(packets, vocab)
-             .groupBy("device_id", F.to_date("last_received_at").alias("day"))
+             .groupBy("device_id", utc_day("last_received_at").alias("day"))
              .agg(F.count("*").alias("n_clips")))
     scores = read_table(spark, data_dir, "scores")
     det = (score_ops.detect_keywords(scores, vocab)
-           .groupBy("device_id", F.to_date("received_at").alias("day"))
+           .groupBy("device_id", utc_day("received_at").alias("day"))
            .agg(F.count("*").alias("n_detections")))
     keys = ["device_id", "day"]
     out = pk.join(clips, keys, "full").join(det, keys, "full")
@@ -140,16 +144,11 @@ def write_clip_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
 def write_files(df: DataFrame, name_col: str, bytes_col: str, folder: str) -> None:
     """Write each row's bytes to ``folder/<name>``, overwriting; runs inside the tasks.
 
-    Each file is written under a temporary name and renamed into place, so a
-    retried task never leaves a half-written file behind.
+    ``folder`` is a path or URI that every executor can write.
     """
+    root = qualified(df.sparkSession, folder).rstrip("/")
+
     def write_partition(rows):
         for row in rows:
-            target = os.path.join(folder, row[name_col])
-            parent, base = os.path.split(target)
-            os.makedirs(parent, exist_ok=True)
-            tmp = os.path.join(parent, "." + base + ".part")
-            with open(tmp, "wb") as fh:
-                fh.write(row[bytes_col])
-            os.replace(tmp, target)
+            write_bytes(f"{root}/{row[name_col]}", bytes(row[bytes_col]))
     df.select(name_col, bytes_col).foreachPartition(write_partition)

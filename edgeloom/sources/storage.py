@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -29,8 +30,16 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_bytes(uri: str, content: bytes) -> None:
-    """Write one object; its folders are made first. A repeated write replaces it."""
+    """Write one object; its folders are made first. A repeated write replaces it.
+
+    A local file is written under another name and then renamed, so no reader sees half of it;
+    object stores show an object only when it is complete.
+    """
     store, path = open_store(uri)
+    local = store.type_name == "local"
     store.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    with store.open_output_stream(path) as out:
+    target = f"{path}.{uuid.uuid4().hex}.part" if local else path
+    with store.open_output_stream(target) as out:
         out.write(content)
+    if local:
+        store.move(target, path)
