@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.stages import stored
+from edgeloom.llm.stages import discard, stored
 from edgeloom.llm.words import word_list
 from edgeloom.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def _exploded(docs: DataFrame, n: int) -> DataFrame:
 
 
 def count_tables(docs: DataFrame, order: int = 2, min_count: int = 2, backoff: float = 0.4) -> tuple[list[DataFrame], int]:
-    """For each n up to ``order`` a table ``gram, n, score, gain``, and the number of words.
+    """For each n up to ``order`` a table ``gram, gain``, all but the last with ``n, score``, and the number of words.
 
     ``score`` is the log of the share that an n-gram has of its context. ``gain`` is what finding it adds to the score
     of a word over backing off to the shorter n-gram. N-grams of two and more words count from
@@ -47,7 +47,9 @@ def count_tables(docs: DataFrame, order: int = 2, min_count: int = 2, backoff: f
                  .join(shorter.select(F.col("gram").alias("last"), F.col("score").alias("_shorter")), "last")
                  .select(F.xxhash64("first", "last").alias("gram"), "n", score.alias("score"),
                          (score - F.col("_shorter") - math.log(backoff)).alias("gain")))
-        tables.append(stored(table, "ngrams"))
+        # Only the table of a longer n-gram needs the counts of this one.
+        tables.append(stored(table if n < order else table.select("gram", "gain"), "ngrams"))
+        discard(counts)
     return tables, total
 
 
