@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.stages import stored
+from edgeloom.llm.stages import discard, stored
 from edgeloom.llm.suffix_runs import Run, repeated_places
 from edgeloom.sources.tables import read_table
 
@@ -97,14 +97,17 @@ def _sorted_runs(buckets: int):
         new[1:] = (rows[1:] != rows[:-1]).any(axis=1)
         least = docs[np.flatnonzero(new)][np.cumsum(new) - 1]  # documents are in order within equal suffixes
         later = docs > least
-        yield _intervals(docs[later], places[later])
+        if later.any():
+            # Passed on through any one bucket, so that a single exchange carries all results.
+            decided = _intervals(docs[later], places[later])
+            yield decided.assign(bucket=docs[0] % buckets, run=None)
         rows, docs, places = rows[~later], docs[~later], places[~later]
         lead = np.ascontiguousarray(rows[:, :16]).view("<u8")
         mixed = (lead[:, 0] * np.uint64(_BASE)) ^ (lead[:, 1] * np.uint64(0xBF58476D1CE4E5B9))
         bucket = ((mixed >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
         for b in np.unique(bucket):
             mine = bucket == b
-            yield pd.DataFrame([{"bucket": b, **vars(Run.of(rows[mine], docs[mine], places[mine]))}])
+            yield pd.DataFrame({"bucket": [b], "run": [Run.of(rows[mine], docs[mine], places[mine]).pack()]})
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts, n = [], 0
@@ -126,23 +129,18 @@ def _sorted_runs(buckets: int):
         if texts:
             yield from one_run(texts)
 
-    columns = ["doc_id", "first", "last", "bucket", "shared", "rests", "docs", "places"]
-
     def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in build(batches):
-            frame = frame.reindex(columns=columns)
-            for name in ("doc_id", "first", "last", "bucket"):
-                frame[name] = frame[name].astype("Int64")
-            for name in ("shared", "rests", "docs", "places"):
-                frame[name] = frame[name].astype(object).where(frame[name].notna(), None)
-            yield frame
+            frame = frame.reindex(columns=["bucket", "run", "doc_id", "first", "last"])
+            yield frame.astype({name: "Int64" for name in ("doc_id", "first", "last")})
 
     return aligned
 
 
-def _merge_bucket(runs: pd.DataFrame) -> pd.DataFrame:
-    docs, places = repeated_places([Run(*r) for r in runs[["shared", "rests", "docs", "places"]].itertuples(index=False)], WIDTH)
-    return _intervals(docs, places)
+def _merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
+    runs = rows["run"].notna()
+    docs, places = repeated_places([Run.unpack(r) for r in rows.loc[runs, "run"]], WIDTH)
+    return pd.concat([_intervals(docs, places), rows.loc[~runs, ["doc_id", "first", "last"]].astype("int64")])
 
 
 def repeated_intervals(docs: DataFrame) -> DataFrame:
@@ -153,19 +151,17 @@ def repeated_intervals(docs: DataFrame) -> DataFrame:
     are exchanged by bucket, and each bucket is merged.
     """
     known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    grams = known.mapInPandas(_document_grams, "gram long, doc_id long")
+    grams = stored(known.mapInPandas(_document_grams, "gram long, doc_id long"), "document_grams")
     common = (grams.groupBy("gram").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
               .where(F.col("least") != F.col("most")).select("gram"))
-    common = stored(common, "repeated_grams")
     of_doc = stored(grams.join(common, "gram").groupBy("doc_id").agg(F.collect_list("gram").alias("grams")), "repeated_grams")
+    discard(grams)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     near = known.join(of_doc, "doc_id").repartition(partitions, F.array_min("grams"))
-    runs = stored(near.mapInPandas(_sorted_runs(4 * partitions), "doc_id long, first long, last long, bucket long, "
-                                   "shared binary, rests binary, docs binary, places binary"), "suffix_runs")
-    merged = (runs.where(F.col("bucket").isNotNull()).select("bucket", "shared", "rests", "docs", "places")
-              .groupBy("bucket").applyInPandas(_merge_bucket, "doc_id long, first long, last long"))
-    decided = runs.where(F.col("doc_id").isNotNull()).select("doc_id", "first", "last")
-    return stored(merged.union(decided), "repeated_intervals")
+    runs = near.mapInPandas(_sorted_runs(4 * partitions), "bucket long, run binary, doc_id long, first long, last long")
+    found = stored(runs.groupBy("bucket").applyInPandas(_merge_bucket, "doc_id long, first long, last long"), "repeated_intervals")
+    discard(of_doc)
+    return found
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 
@@ -31,6 +32,18 @@ class Run:
         rests = rows[np.arange(rows.shape[1]) >= shared[:, None]]
         return cls(shared.tobytes(), rests.tobytes(), docs.astype("<i8").tobytes(), places.astype("<i4").tobytes())
 
+    def pack(self) -> bytes:
+        """The run as one compressed value for the exchange."""
+        parts = [getattr(self, f.name) for f in fields(self)]
+        sizes = np.array([len(p) for p in parts], dtype="<i8").tobytes()
+        return zlib.compress(sizes + b"".join(parts), 1)
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> Run:
+        data = zlib.decompress(packed)
+        ends = np.cumsum(np.frombuffer(data[:32], "<i8")) + 32
+        return cls(*(data[a:b] for a, b in zip([32, *ends[:-1]], ends)))
+
 
 def merge_runs(runs: list[Run], width: int) -> Iterator[tuple[int, int, int]]:
     """``shared, run, index`` of all suffixes in order; ``shared`` is the prefix in common with the suffix before.
