@@ -15,10 +15,11 @@ from edgeloom.llm.suffix_runs import Run, repeated_places
 from edgeloom.sources.tables import read_table
 
 WIDTH = 50
-_GRAM = 24
+_GRAM = 16
+_REACH = WIDTH - _GRAM
 _BASE = 0x9E3779B97F4A7C15
-# Suffixes sorted at a time in a task: 50 MB of them.
-_RUN = 1_000_000
+# Suffixes sorted at a time in a task: 40 MB of them and of the bytes before them.
+_RUN = 500_000
 
 
 def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -41,7 +42,7 @@ def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``places, hashes`` of the smallest 24-byte gram of every 50-byte string, the leftmost if several are equal.
+    """``places, hashes`` of the smallest 16-byte gram of every 50-byte string, the leftmost if several are equal.
 
     The choice depends on the string alone, so two equal strings in any documents have the same anchor.
     """
@@ -69,59 +70,56 @@ def _document_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(f) for f in found])}).astype("int64")
 
 
-def _intervals(docs: np.ndarray, places: np.ndarray) -> pd.DataFrame:
-    """``doc_id, first, last`` for runs of consecutive places."""
-    order = np.lexsort((places, docs))
-    docs, places = docs[order], places[order]
-    new = np.ones(len(docs), dtype=bool)
-    new[1:] = (docs[1:] != docs[:-1]) | (places[1:] > places[:-1] + 1)
-    starts = np.flatnonzero(new)
-    ends = np.append(starts[1:], len(docs)) - 1 if len(docs) else starts
-    return pd.DataFrame({"doc_id": docs[starts], "first": places[starts], "last": places[ends]})
+def _sides(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each place the bytes from it on and the bytes before it, nearest first, padded; then how many of each are text."""
+    padded = np.concatenate([np.zeros(_REACH, np.uint8), data, np.zeros(WIDTH, np.uint8)])
+    around = np.lib.stride_tricks.sliding_window_view(padded, _REACH + WIDTH)[places]
+    spans = np.stack([np.minimum(places, _REACH), np.minimum(len(data) - places, WIDTH)], axis=1).astype(np.uint8)
+    return np.concatenate([around[:, _REACH:], around[:, :_REACH][:, ::-1], spans], axis=1)
 
 
 def _sorted_runs(buckets: int):
-    """Sorts the suffixes of the documents of a task in runs of bounded size.
+    """Sorts the suffixes at the common anchors of a task's documents, in runs of bounded size.
 
-    A suffix that an earlier document of the same run has is decided here. Of the others, each bucket gets
-    a front-coded run; the first bytes of a suffix pick its bucket, so equal ones meet.
+    Where an earlier document of the same run has the same bytes on both sides, the case is decided here, and of a
+    document's equal suffixes only one is sent with all their places. Each bucket gets a front-coded run of what is left.
     """
-    def one_run(texts: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    def one_run(texts: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
         texts.sort(key=lambda t: t[0])
-        rows = np.concatenate([np.lib.stride_tricks.sliding_window_view(data, WIDTH)[places] for _, data, places in texts])
-        docs = np.repeat([d for d, _, _ in texts], [len(p) for _, _, p in texts])
-        places = np.concatenate([p for _, _, p in texts])
-        order = np.argsort(rows.view(f"S{WIDTH}").ravel(), kind="stable")
-        rows, docs, places = rows[order], docs[order], places[order]
+        rows = np.concatenate([t[1] for t in texts])
+        docs = np.repeat([d for d, *_ in texts], [len(t[2]) for t in texts])
+        places, grams = (np.concatenate([t[i] for t in texts]) for i in (2, 3))
+        order = np.argsort(rows.view(f"S{rows.shape[1]}").ravel(), kind="stable")
+        rows, docs, places, grams = rows[order], docs[order], places[order], grams[order]
         new = np.ones(len(rows), dtype=bool)
         new[1:] = (rows[1:] != rows[:-1]).any(axis=1)
-        least = docs[np.flatnonzero(new)][np.cumsum(new) - 1]  # documents are in order within equal suffixes
-        later = docs > least
+        later = docs > docs[np.flatnonzero(new)][np.cumsum(new) - 1]  # documents are in order within equal rows
         if later.any():
-            # Passed on through any one bucket, so that a single exchange carries all results.
-            decided = _intervals(docs[later], places[later])
-            yield decided.assign(bucket=docs[0] % buckets, run=None)
-        rows, docs, places = rows[~later], docs[~later], places[~later]
-        lead = np.ascontiguousarray(rows[:, :16]).view("<u8")
-        mixed = (lead[:, 0] * np.uint64(_BASE)) ^ (lead[:, 1] * np.uint64(0xBF58476D1CE4E5B9))
-        bucket = ((mixed >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
+            before, after = rows[later, -2:].T.astype(np.int64)
+            found = pd.DataFrame({"doc_id": docs[later], "first": places[later] - before,
+                                  "last": places[later] - np.maximum(WIDTH - after, 0)})
+            found = found[found["first"] <= found["last"]]
+            yield found.assign(bucket=np.arange(len(found)) % buckets, run=None)
+        rows, docs, places, grams, new = rows[~later], docs[~later], places[~later], grams[~later], new[~later]
+        bucket = (grams.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
         for b in np.unique(bucket):
-            mine = bucket == b
-            yield pd.DataFrame({"bucket": [b], "run": [Run.of(rows[mine], docs[mine], places[mine]).pack()]})
+            mine = np.flatnonzero(bucket == b)
+            one = mine[new[mine]]
+            counts = np.diff(np.append(np.flatnonzero(new[mine]), len(mine)))
+            run = Run.of(rows[one, :WIDTH], rows[one, WIDTH:-2], rows[one, -2:], docs[one], counts, places[mine])
+            yield pd.DataFrame({"bucket": [b], "run": [run.pack()]})
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts, n = [], 0
         for batch in batches:
-            for doc_id, text, grams in zip(batch["doc_id"], batch["text"], batch["grams"]):
+            for doc_id, text, common in zip(batch["doc_id"], batch["text"], batch["grams"]):
                 data = _text_bytes(text)
-                at, hashes = anchors(data)
-                at = at[np.isin(hashes, grams)]
-                edges = np.zeros(max(len(data), WIDTH) + 1, dtype=np.int32)
-                np.add.at(edges, np.maximum(at - (WIDTH - _GRAM), 0), 1)
-                np.add.at(edges, at + 1, -1)
-                places = np.flatnonzero(np.cumsum(edges)[:max(len(data) - WIDTH + 1, 0)] > 0)
+                places, grams = anchors(data)
+                shared = np.isin(grams, common)
+                places, grams = places[shared], grams[shared]
                 for begin in range(0, len(places), _RUN):  # a very long text may fill several runs
-                    texts.append((doc_id, data, places[begin:begin + _RUN]))
+                    part = slice(begin, begin + _RUN)
+                    texts.append((doc_id, _sides(data, places[part]), places[part], grams[part]))
                     n += len(texts[-1][2])
                     if n >= _RUN:
                         yield from one_run(texts)
@@ -139,28 +137,36 @@ def _sorted_runs(buckets: int):
 
 def _merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     runs = rows["run"].notna()
-    docs, places = repeated_places([Run.unpack(r) for r in rows.loc[runs, "run"]], WIDTH)
-    return pd.concat([_intervals(docs, places), rows.loc[~runs, ["doc_id", "first", "last"]].astype("int64")])
+    docs, first, last = repeated_places([Run.unpack(r) for r in rows.loc[runs, "run"]], WIDTH, _REACH)
+    return pd.concat([pd.DataFrame({"doc_id": docs, "first": first, "last": last}),
+                      rows.loc[~runs, ["doc_id", "first", "last"]].astype("int64")])
 
 
 def repeated_intervals(docs: DataFrame) -> DataFrame:
-    """``doc_id, first, last``: places where a 50-byte string starts that also starts in a document with a smaller doc_id.
+    """``doc_id, first, last``: from the first to the last start of 50-byte strings that also start in a document with a smaller doc_id.
 
-    First, anchors: only around a gram that several documents have can there be such a string, and no string is missed.
-    The suffixes there are sorted in runs, documents with a gram in common in the same task as far as possible; front-coded runs
-    are exchanged by bucket, and each bucket is merged.
+    The strings from ``first`` to ``last`` overlap, and every byte from the first to the end of the last is repeated.
+    Of equal texts only the first takes part; the others are repeated as a whole. Every 50-byte string has an anchor, a gram
+    chosen by its content, so equal strings meet at equal anchors. Grams that only one document has are left out.
+    At the others, the suffixes are sorted in runs, the front-coded runs are exchanged by gram, and each bucket is merged.
     """
     known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    grams = stored(known.mapInPandas(_document_grams, "gram long, doc_id long"), "document_grams")
-    common = (grams.groupBy("gram").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-              .where(F.col("least") != F.col("most")).select("gram"))
+    firsts = stored(known.groupBy(F.sha2(F.coalesce("text", F.lit("")), 256)).agg(F.min("doc_id").alias("doc_id"))
+                    .select("doc_id").distinct(), "first_texts")
+    copies = (known.where(F.octet_length("text") >= WIDTH).select("doc_id", (F.octet_length("text") - WIDTH).cast("long").alias("last"))
+              .join(firsts, "doc_id", "left_anti").select("doc_id", F.lit(0).cast("long").alias("first"), "last"))
+    grams = stored(known.join(firsts, "doc_id", "left_semi").mapInPandas(_document_grams, "gram long, doc_id long"), "document_grams")
+    common = stored(grams.groupBy("gram").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+                    .where(F.col("least") != F.col("most")).select("gram"), "common_grams")
     of_doc = stored(grams.join(common, "gram").groupBy("doc_id").agg(F.collect_list("gram").alias("grams")), "repeated_grams")
     discard(grams)
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    near = known.join(of_doc, "doc_id").repartition(partitions, F.array_min("grams"))
-    runs = near.mapInPandas(_sorted_runs(4 * partitions), "bucket long, run binary, doc_id long, first long, last long")
-    found = stored(runs.groupBy("bucket").applyInPandas(_merge_bucket, "doc_id long, first long, last long"), "repeated_intervals")
+    discard(common)
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = known.join(of_doc, "doc_id").mapInPandas(_sorted_runs(buckets), "bucket long, run binary, doc_id long, first long, last long")
+    found = runs.groupBy("bucket").applyInPandas(_merge_bucket, "doc_id long, first long, last long")
+    found = stored(found.union(copies), "repeated_intervals")
     discard(of_doc)
+    discard(firsts)
     return found
 
 

@@ -19,18 +19,26 @@ def common_prefixes(rows: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Run:
-    """Suffixes in order, each as the length of the prefix it shares with the one before and the rest of it."""
+    """Suffixes in order, each as the length of the prefix it shares with the one before and the rest of it.
+
+    ``lefts`` has the bytes before each suffix, the nearest first. ``spans`` has how many bytes before and from the start
+    of a suffix are text and not padding. A suffix may stand at several places of its document: ``counts`` says at how many.
+    """
 
     shared: bytes
     rests: bytes
+    lefts: bytes
+    spans: bytes
     docs: bytes
+    counts: bytes
     places: bytes
 
     @classmethod
-    def of(cls, rows: np.ndarray, docs: np.ndarray, places: np.ndarray) -> Run:
+    def of(cls, rows: np.ndarray, lefts: np.ndarray, spans: np.ndarray, docs: np.ndarray, counts: np.ndarray, places: np.ndarray) -> Run:
         shared = common_prefixes(rows)
         rests = rows[np.arange(rows.shape[1]) >= shared[:, None]]
-        return cls(shared.tobytes(), rests.tobytes(), docs.astype("<i8").tobytes(), places.astype("<i4").tobytes())
+        return cls(shared.tobytes(), rests.tobytes(), lefts.tobytes(), spans.astype("u1").tobytes(), docs.astype("<i8").tobytes(),
+                   counts.astype("<i4").tobytes(), places.astype("<i4").tobytes())
 
     def pack(self) -> bytes:
         """The run as one compressed value for the exchange."""
@@ -41,8 +49,9 @@ class Run:
     @classmethod
     def unpack(cls, packed: bytes) -> Run:
         data = zlib.decompress(packed)
-        ends = np.cumsum(np.frombuffer(data[:32], "<i8")) + 32
-        return cls(*(data[a:b] for a, b in zip([32, *ends[:-1]], ends)))
+        head = 8 * len(fields(cls))
+        ends = np.cumsum(np.frombuffer(data[:head], "<i8")) + head
+        return cls(*(data[a:b] for a, b in zip([head, *ends[:-1]], ends)))
 
 
 def merge_runs(runs: list[Run], width: int) -> Iterator[tuple[int, int, int]]:
@@ -105,18 +114,48 @@ def merge_runs(runs: list[Run], width: int) -> Iterator[tuple[int, int, int]]:
             node //= 2
 
 
-def repeated_places(runs: list[Run], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """``docs, places`` of the suffixes that also occur in a document with a smaller id."""
-    docs = [np.frombuffer(r.docs, "<i8") for r in runs]
+def _classes(shared: np.ndarray, length: int) -> np.ndarray:
+    """For rows in order, numbers that are equal where the first ``length`` bytes are."""
+    return np.cumsum(shared < length)
+
+
+def repeated_places(runs: list[Run], width: int, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``docs, firsts, lasts``: the first and last start of a repeated string around each place of a suffix.
+
+    Repeated is a string of ``width`` bytes that starts up to ``reach`` bytes before the suffix and also stands in
+    a document with a smaller id. Such strings are equal if the bytes before and from the suffix on are.
+    """
     order = np.fromiter((x for triple in merge_runs(runs, width) for x in triple), np.int64).reshape(-1, 3)
     if not len(order):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    begins = np.concatenate([[0], np.cumsum([len(d) for d in docs])])
+        return (np.empty(0, np.int64),) * 3
+
+    def joined(name: str, dtype: str) -> np.ndarray:
+        return np.concatenate([np.frombuffer(getattr(r, name), dtype) for r in runs])
+
+    begins = np.cumsum([0] + [len(r.shared) for r in runs])
     flat = begins[order[:, 1]] + order[:, 2]
-    ids = np.concatenate(docs)[flat]
-    new = order[:, 0] < width
-    new[0] = True
-    starts = np.flatnonzero(new)
-    least = np.minimum.reduceat(ids, starts)[np.cumsum(new) - 1]
-    places = np.concatenate([np.frombuffer(r.places, "<i4") for r in runs])[flat]
-    return ids[ids > least], places[ids > least].astype(np.int64)
+    docs, counts = joined("docs", "<i8")[flat], joined("counts", "<i4")
+    before, after = joined("spans", "u1").reshape(-1, 2)[flat].T.astype(np.int64)
+    lefts = joined("lefts", "u1").reshape(-1, reach)[flat]
+    by_left = np.argsort(lefts.view(f"S{reach}").ravel(), kind="stable")
+    left_shared = common_prefixes(lefts[by_left])
+    n = len(flat)
+    least, most, left = np.full(n, reach + 1), np.full(n, -1), np.empty(n, np.int64)
+    for k in range(reach + 1):
+        left[by_left] = _classes(left_shared, k)
+        at = np.flatnonzero((before >= k) & (after >= width - k))
+        key = _classes(order[:, 0], width - k)[at] * (n + 1) + left[at]
+        at = at[np.argsort(key, kind="stable")]
+        if len(at):
+            key.sort()
+            new = np.concatenate([[True], key[1:] != key[:-1]])
+            first = np.minimum.reduceat(docs[at], np.flatnonzero(new))[np.cumsum(new) - 1]
+            at = at[docs[at] > first]
+            least[at], most[at] = np.minimum(least[at], k), k
+    hit = np.flatnonzero(most >= 0)
+    ends = np.cumsum(counts)
+    chosen = flat[hit]
+    times = counts[chosen]
+    within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    places = joined("places", "<i4")[np.repeat(ends[chosen] - times, times) + within].astype(np.int64)
+    return np.repeat(docs[hit], times), places - np.repeat(most[hit], times), places - np.repeat(least[hit], times)
