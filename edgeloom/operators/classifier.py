@@ -28,6 +28,8 @@ from edgeloom.operators import frontend as fe
 FEATURE_SCHEMA = ("path string, label string, label_id int, split string, ok boolean, "
                   "n_frames int, spectrogram binary, features array<double>, "
                   "stretch double, gain_db double, snr_db double")
+WAVEFORM_SCHEMA = ("path string, label string, label_id int, split string, ok boolean, waveform binary, "
+                   "stretch double, gain_db double, snr_db double")
 DISTILL_ALPHA = 0.1
 DISTILL_TEMPERATURE = 10.0
 SEED = 42
@@ -37,25 +39,40 @@ def _rng(seed: int) -> np.random.Generator:
     return np.random.default_rng(int(seed) & 0xFFFFFFFFFFFFFFFF)
 
 
+def _prepared(row: dict, augment_train: bool) -> tuple[np.ndarray | None, dict]:
+    """The row's clip prepared for training (None if it does not decode) and the draws of its augmentation."""
+    draws = {"stretch": None, "gain_db": None, "snr_db": None}
+    decoded = audio.decode_wav(row["content"])
+    if isinstance(decoded, str) or len(decoded[2]) == 0:
+        return None, draws
+    try:
+        x = fe.prepare_waveform(audio.resample_linear(decoded[2], decoded[0]), _rng(row["clip_seed"]))
+        return fe.augment(x, _rng(row["aug_seed"])) if augment_train and row["split"] == "train" else (x, draws)
+    except (ValueError, FloatingPointError):
+        return None, draws
+
+
+def _waveform_batches(augment_train: bool):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for r in pdf.to_dict("records"):
+                x, draws = _prepared(r, augment_train)
+                samples = np.zeros(int(fe.RATE * (fe.PAD_SECONDS + fe.CLIP_SECONDS))) if x is None else x
+                rows.append({"path": r["path"], "label": r["label"], "label_id": r["label_id"], "split": r["split"],
+                             "ok": x is not None, "waveform": np.round(samples * 32767).astype("<i2").tobytes(), **draws})
+            yield pd.DataFrame(rows, columns=[f.split()[0] for f in WAVEFORM_SCHEMA.split(", ")])
+    return run
+
+
 def _feature_batches(augment_train: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
             for r in pdf.to_dict("records"):
-                draws = {"stretch": None, "gain_db": None, "snr_db": None}
-                decoded = audio.decode_wav(r["content"])
-                ok = not isinstance(decoded, str) and len(decoded[2]) > 0
-                if ok:
-                    try:
-                        pcm = audio.resample_linear(decoded[2], decoded[0])
-                        x = fe.prepare_waveform(pcm, _rng(r["clip_seed"]))
-                        if augment_train and r["split"] == "train":
-                            x, draws = fe.augment(x, _rng(r["aug_seed"]))
-                        spec = fe.spectrogram(x)
-                    except (ValueError, FloatingPointError):
-                        ok = False
-                if not ok:
-                    spec = np.zeros((fe.N_FRAMES, fe.N_CHANNELS), np.int8)
+                x, draws = _prepared(r, augment_train)
+                ok = x is not None
+                spec = fe.spectrogram(x) if ok else np.zeros((fe.N_FRAMES, fe.N_CHANNELS), np.int8)
                 rows.append({"path": r["path"], "label": r["label"], "label_id": r["label_id"],
                              "split": r["split"], "ok": ok, "n_frames": spec.shape[0],
                              "spectrogram": spec.tobytes(),
@@ -64,6 +81,20 @@ def _feature_batches(augment_train: bool):
     return run
 
 
+def _seeded(files: DataFrame, seed: int) -> DataFrame:
+    return files.select("path", "label", "label_id", "split", "content",
+                        F.xxhash64(F.lit(seed), F.lit("prepare"), F.col("path")).alias("clip_seed"),
+                        F.xxhash64(F.lit(seed), F.lit("augment"), F.col("path")).alias("aug_seed"))
+
+
+def clip_waveforms(files: DataFrame, augment_train: bool = False, seed: int = SEED) -> DataFrame:
+    """The audio behind :func:`clip_features`: one second of silence and one of the clip, as 16-bit PCM at 16 kHz.
+
+    A clip that does not decode is silent throughout and has ``ok`` false.
+    """
+    return _seeded(files, seed).mapInPandas(_waveform_batches(augment_train), WAVEFORM_SCHEMA)
+
+
 def clip_features(files: DataFrame, augment_train: bool = False, seed: int = SEED) -> DataFrame:
     """Spectrogram and summary vector of every clip; zeros when a clip does not decode.
 
@@ -72,10 +103,7 @@ def clip_features(files: DataFrame, augment_train: bool = False, seed: int = SEE
     path) and the front end run in one Arrow-batched pass where the files are,
     so audio bytes are never shuffled.
     """
-    rows = (files.withColumn("clip_seed", F.xxhash64(F.lit(seed), F.lit("prepare"), F.col("path")))
-            .withColumn("aug_seed", F.xxhash64(F.lit(seed), F.lit("augment"), F.col("path"))))
-    return rows.select("path", "label", "label_id", "split", "content", "clip_seed",
-                       "aug_seed").mapInPandas(_feature_batches(augment_train), FEATURE_SCHEMA)
+    return _seeded(files, seed).mapInPandas(_feature_batches(augment_train), FEATURE_SCHEMA)
 
 
 def as_training_rows(features: DataFrame) -> DataFrame:

@@ -81,8 +81,10 @@ def reduce_noise(x: np.ndarray, margin_db: float = 6.0, quiet_pct: float = 10.0,
     bins less than ``margin_db`` above it are scaled by ``floor`` (a smoothed
     mask), so steady background drops while tone bursts and speech stay.
     """
-    if len(x) < 2 * N_FFT:
+    if len(x) == 0:
         return x
+    if len(x) < 2 * N_FFT:  # repeated until it is long enough to tell what is steady
+        return reduce_noise(np.pad(x, (0, 2 * N_FFT - len(x)), mode="wrap"), margin_db, quiet_pct, floor)[:len(x)]
     spec, length = _stft(x)
     db = 20 * np.log10(np.abs(spec) + 1e-10)
     thresh = np.percentile(db, quiet_pct, axis=0) + margin_db

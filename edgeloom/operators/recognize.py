@@ -62,19 +62,23 @@ def classifier_recognizer(weights: np.ndarray, intercepts: np.ndarray,
                           labels: list[str]) -> Callable[[], Recognizer]:
     """A one-word recogniser from a fitted keyword classifier's coefficients.
 
-    The view is peak-normalised, placed in one second after one second of
-    silence, turned into the classifier's feature vector and scored; the word
-    is the most likely label, its confidence the probability to two decimals.
+    The view is normalised, denoised and trimmed as the training clips were. Each second of it, half a
+    second apart and up to its end, is scored after one second of silence; the word is the most likely label
+    of all, its confidence the probability to two decimals.
     """
     def make() -> Recognizer:
         def recognize(x: np.ndarray) -> list[tuple[str, float, bool]]:
             if len(x) == 0:
                 return []
-            clip = fe.fit_length(fe.peak_normalize(x), fe.RATE, 0.0)
-            padded = np.concatenate([np.zeros(fe.RATE), clip])
-            z = weights @ fe.summary_vector(fe.spectrogram(padded)) + intercepts
-            p = np.exp(z - z.max())
-            p /= p.sum()
+            x = fe.trim_below_peak(fe.reduce_noise(fe.peak_normalize(x)))
+            last = max(len(x) - fe.RATE, 0)
+            scored = []
+            for start in [*range(0, last, fe.RATE // 2), last]:
+                padded = np.concatenate([np.zeros(fe.RATE), fe.fit_length(x[start:start + fe.RATE], fe.RATE, 0.0)])
+                z = weights @ fe.summary_vector(fe.spectrogram(padded)) + intercepts
+                p = np.exp(z - z.max())
+                scored.append(p / p.sum())
+            p = max(scored, key=np.max)
             best = int(np.argmax(p))
             return [(labels[best], round(float(p[best]), 2), True)]
         return recognize

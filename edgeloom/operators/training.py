@@ -120,13 +120,17 @@ def split_thresholds(manifest: DataFrame, quotas: DataFrame, seed: int = SPLIT_S
     return quotas.select("label", "label_id").join(last, "label", "left")
 
 
-def split_of(label_thresholds: DataFrame, rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
-    """``rows`` (with path and label) of kept classes, with label_id and split, decided per row."""
+def split_of(label_thresholds: DataFrame, rows: DataFrame, seed: int = SPLIT_SEED, how: str = "inner") -> DataFrame:
+    """``rows`` (with path and label) of kept classes, with label_id and split, decided per row.
+
+    With ``how="left"`` all rows stay; those that are in no split have a null one.
+    """
     h = _seeded_hash(seed)
     val = (F.col("val_hash").isNotNull()
            & ((h < F.col("val_hash")) | ((h == F.col("val_hash")) & (F.col("path") <= F.col("val_path")))))
-    return (rows.join(label_thresholds, "label")
-            .withColumn("split", F.when(val, F.lit("val")).otherwise(F.lit("train")))
+    return (rows.join(label_thresholds, "label", how)
+            .withColumn("split", F.when(is_manifest_file(F.col("path")) & F.col("label_id").isNotNull(),
+                                        F.when(val, F.lit("val")).otherwise(F.lit("train"))))
             .drop("val_hash", "val_path"))
 
 

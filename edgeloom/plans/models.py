@@ -28,9 +28,11 @@ def _clips(spark: SparkSession, data_dir: str, steps=RESAMPLE, any_case: bool =
     return audio.apply_steps(wav, steps)
 
 
-def _labelled_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _labelled_files(spark: SparkSession, data_dir: str, every_wav: bool = False) -> tuple[DataFrame, DataFrame]:
     """Manifest files with their content, label, label_id and split, and the class ids.
 
+    With ``every_wav``, also the WAV files that are in no split: rare classes and names ending in '.WAV'.
+
     The split is decided per row against a one-row-per-class threshold table,
     so the content column stays where it was read.
     """
@@ -45,9 +47,9 @@ def _labelled_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     # from the file listing by every later use.
     ensure_shared_dir(spark)
     thresholds = train_ops.split_thresholds(manifest, quotas).checkpoint(eager=True)
-    labelled = files.filter(train_ops.is_manifest_file(F.col("path"))).withColumn(
-        "label", train_ops.manifest_label(F.col("path")))
-    return train_ops.split_of(thresholds, labelled), ids
+    chosen = audio.wav_rows(files) if every_wav else files.filter(train_ops.is_manifest_file(F.col("path")))
+    labelled = chosen.withColumn("label", train_ops.manifest_label(F.col("path")))
+    return train_ops.split_of(thresholds, labelled, how="left" if every_wav else "inner"), ids
 
 
 def _features(spark: SparkSession, data_dir: str, augment_train: bool) -> tuple[DataFrame, DataFrame]:
@@ -56,17 +58,16 @@ def _features(spark: SparkSession, data_dir: str, augment_train: bool) -> tuple[
 
 
 def prepare_waveforms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every split clip prepared for training: level, length and how much of it is signal."""
-    feats, _ = _features(spark, data_dir, augment_train=False)
-    return feats.select("path", "label", "split", "ok", "n_frames",
-                        F.aggregate(F.col("features"), F.lit(0.0), lambda a, v: a + v).alias("level"))
+    """The prepared waveform of every split clip: one second of silence, then one second of the clip."""
+    files, _ = _labelled_files(spark, data_dir)
+    return clf.clip_waveforms(files).select("path", "label", "split", "ok", "waveform")
 
 
 def augment_clips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeded stretch, gain and noise drawn for every training clip (seeded by its path)."""
-    feats, _ = _features(spark, data_dir, augment_train=True)
-    return feats.filter(F.col("split") == "train").select(
-        "path", "label", "ok", "stretch", "gain_db", "snr_db")
+    """Every training clip with seeded stretch, gain and noise applied, and what was drawn for it."""
+    files, _ = _labelled_files(spark, data_dir)
+    return clf.clip_waveforms(files.filter(F.col("split") == "train"), augment_train=True).select(
+        "path", "label", "ok", "waveform", "stretch", "gain_db", "snr_db")
 
 
 def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +134,13 @@ def distill_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_clips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per clip: int8 class scores of the classifier, the input of the on-device smoother."""
+    """Per WAV file: int8 class scores of its unaugmented clip, the input of the on-device smoother.
+
+    A file that took no part in the training has a null ``split``.
+    """
     model, rows, _ = _fit(spark, data_dir)
-    pred = clf.int8_scores(clf.predictions(model, rows))
+    files, _ = _labelled_files(spark, data_dir, every_wav=True)
+    pred = clf.int8_scores(clf.predictions(model, clf.as_training_rows(clf.clip_features(files))))
     return _release(pred.select("path", "label", "split", "scores",
                                 F.col("predicted_id").alias("top_class")), rows)
 

@@ -128,3 +128,37 @@ def test_recognize_and_fuse(spark, tone_corpus):
     logged = {r["clip_path"]: r["logged_label"] for r in rows if r["logged_label"]}
     assert logged == {"/corpus/go/go_0.wav": "off", "/corpus/up/up_0.wav": "on"}
     assert all(r["agree"] == (r["label"] == r["logged_label"]) for r in rows)
+
+
+def test_waveforms_are_one_silent_second_and_the_clip(spark, tone_corpus):
+    clips = {r["path"]: r for r in models.prepare_waveforms(spark, tone_corpus).collect()}
+    assert len(clips) == 46 and all(len(r["waveform"]) == 64_000 for r in clips.values())
+    assert not any(any(r["waveform"][:32_000]) for r in clips.values())
+    assert {p for p, r in clips.items() if not any(r["waveform"])} == {"/corpus/up/up_broken.wav"}
+    louder = models.augment_clips(spark, tone_corpus).collect()
+    assert {r["path"] for r in louder} == {p for p, r in clips.items() if r["split"] == "train"}
+    assert all(r["waveform"] != clips[r["path"]]["waveform"] for r in louder if r["ok"])
+
+
+def test_every_wav_file_is_scored(spark, tone_corpus, tmp_path):
+    files = spark.read.parquet(os.path.join(tone_corpus, "audio_files.parquet"))
+    one = files.filter("path = '/corpus/go/go_0.wav'")
+    more = one.withColumn("path", F.lit("/corpus/go/go_99.WAV")).union(one.withColumn("path", F.lit("/corpus/rare/rare_1.wav")))
+    files.union(more).write.parquet(str(tmp_path / "audio_files.parquet"))
+    scores = {r["path"]: r for r in models.score_clips(spark, str(tmp_path)).collect()}
+    assert len(scores) == 48
+    assert scores["/corpus/go/go_99.WAV"]["split"] is None and scores["/corpus/rare/rare_1.wav"]["split"] is None
+
+
+def test_the_recogniser_hears_all_of_a_long_view():
+    seen = []
+
+    class Weights:
+        def __matmul__(self, features):
+            seen.append(features)
+            return np.zeros(2)
+
+    t = np.arange(19_200) / 16_000
+    recognize = rec.classifier_recognizer(Weights(), np.zeros(2), ["a", "b"])()
+    assert len(recognize(0.5 * np.sin(2 * np.pi * 700 * t * (1 + t)))) == 1
+    assert len(seen) == 2
