@@ -65,9 +65,7 @@ def _text_bytes(text: str | None) -> np.ndarray:
 
 def _document_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = [np.unique(anchors(_text_bytes(t))[1]) for t in batch["text"]]
-        yield pd.DataFrame({"gram": np.concatenate(found) if found else [],
-                            "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(f) for f in found])}).astype("int64")
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "grams": [np.unique(anchors(_text_bytes(t))[1]) for t in batch["text"]]})
 
 
 def _sides(data: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -155,11 +153,12 @@ def repeated_intervals(docs: DataFrame) -> DataFrame:
                     .select("doc_id").distinct(), "first_texts")
     copies = (known.where(F.octet_length("text") >= WIDTH).select("doc_id", (F.octet_length("text") - WIDTH).cast("long").alias("last"))
               .join(firsts, "doc_id", "left_anti").select("doc_id", F.lit(0).cast("long").alias("first"), "last"))
-    grams = stored(known.join(firsts, "doc_id", "left_semi").mapInPandas(_document_grams, "gram long, doc_id long"), "document_grams")
-    common = stored(grams.groupBy("gram").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-                    .where(F.col("least") != F.col("most")).select("gram"), "common_grams")
+    by_doc = stored(known.mapInPandas(_document_grams, "doc_id long, grams array<long>").join(firsts, "doc_id", "left_semi"), "document_grams")
+    grams = by_doc.select("doc_id", F.explode("grams").alias("gram"))
+    # A document lists a gram once, so a gram listed twice has two documents.
+    common = stored(grams.groupBy("gram").count().where("count > 1").select("gram"), "common_grams")
     of_doc = stored(grams.join(common, "gram").groupBy("doc_id").agg(F.collect_list("gram").alias("grams")), "repeated_grams")
-    discard(grams)
+    discard(by_doc)
     discard(common)
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = known.join(of_doc, "doc_id").mapInPandas(_sorted_runs(buckets), "bucket long, run binary, doc_id long, first long, last long")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
 
 import numpy as np
+import zstandard
 
 
 def common_prefixes(rows: np.ndarray) -> np.ndarray:
@@ -44,11 +44,11 @@ class Run:
         """The run as one compressed value for the exchange."""
         parts = [getattr(self, f.name) for f in fields(self)]
         sizes = np.array([len(p) for p in parts], dtype="<i8").tobytes()
-        return zlib.compress(sizes + b"".join(parts), 1)
+        return zstandard.compress(sizes + b"".join(parts))
 
     @classmethod
     def unpack(cls, packed: bytes) -> Run:
-        data = zlib.decompress(packed)
+        data = zstandard.decompress(packed)
         head = 8 * len(fields(cls))
         ends = np.cumsum(np.frombuffer(data[:head], "<i8")) + head
         return cls(*(data[a:b] for a, b in zip([head, *ends[:-1]], ends)))
