@@ -28,14 +28,14 @@ def _exploded(docs: DataFrame, n: int) -> DataFrame:
 def count_tables(docs: DataFrame, order: int = 2, min_count: int = 2, backoff: float = 0.4) -> tuple[list[DataFrame], int]:
     """For each n up to ``order`` a table ``gram, gain``, all but the last with ``n, score``, and the number of words.
 
-    ``score`` is the log of the share that an n-gram has of its context. ``gain`` is what finding it adds to the score
+    ``score`` is the log of the share that an n-gram has of its context; for single words, it is the log of their count. ``gain`` is what finding it adds to the score
     of a word over backing off to the shorter n-gram. N-grams of two and more words count from
     ``min_count`` occurrences; otherwise a text would find all of its own.
     """
     singles = _exploded(docs, 1).groupBy(gram_hash(F.col("_words"), F.col("_at"), 1).alias("gram")).agg(F.count("*").alias("n"))
-    singles = stored(singles, "ngrams")
+    singles = stored(singles.withColumn("score", F.log("n")).withColumn("gain", F.col("score")), "ngrams")
     total = singles.agg(F.sum("n")).first()[0] or 0
-    tables = [singles.withColumn("score", F.log(F.col("n") / F.lit(float(max(total, 1))))).withColumn("gain", F.col("score"))]
+    tables = [singles]
     for n in range(2, order + 1):
         first = gram_hash(F.col("_words"), F.col("_at"), n - 1)
         last = gram_hash(F.col("_words"), F.col("_at") + 1, n - 1)
@@ -43,10 +43,11 @@ def count_tables(docs: DataFrame, order: int = 2, min_count: int = 2, backoff: f
                         .agg(F.count("*").alias("n")).where(F.col("n") >= min_count), "ngrams")
         shorter = tables[-1]
         score = F.log(F.col("n") / F.col("context"))
+        backed_off = F.col("_shorter") + math.log(backoff) - (math.log(max(total, 1)) if n == 2 else 0)
         table = (counts.join(shorter.select(F.col("gram").alias("first"), F.col("n").alias("context")), "first")
                  .join(shorter.select(F.col("gram").alias("last"), F.col("score").alias("_shorter")), "last")
                  .select(F.xxhash64("first", "last").alias("gram"), "n", score.alias("score"),
-                         (score - F.col("_shorter") - math.log(backoff)).alias("gain")))
+                         (score - backed_off).alias("gain")))
         # Only the table of a longer n-gram needs the counts of this one.
         tables.append(stored(table if n < order else table.select("gram", "gain"), "ngrams"))
         discard(counts)
@@ -62,7 +63,7 @@ def score_documents(docs: DataFrame, order: int = 2, min_count: int = 2, backoff
     the n-gram, and only sums for each document go on. Null and empty texts have no words and score 0; rows that
     repeat a doc_id count as one document.
     """
-    tables, _ = count_tables(docs, order, min_count, backoff)
+    tables, total = count_tables(docs, order, min_count, backoff)
     sums = docs.select("doc_id", F.lit(0).cast("long").alias("words"), F.lit(0.0).alias("gain"))
     for n, table in enumerate(tables, 1):
         grams = _exploded(docs, n).select("doc_id", gram_hash(F.col("_words"), F.col("_at"), n).alias("gram"))
@@ -70,10 +71,11 @@ def score_documents(docs: DataFrame, order: int = 2, min_count: int = 2, backoff
             F.count("*").alias("words"), F.sum("gain").alias("gain"))
         sums = sums.union(stored(found.select("doc_id", (F.col("words") if n == 1 else F.lit(0).cast("long")).alias("words"), "gain"),
                                  "ngram_scores"))
+        discard(table)
     # The word at place i of a text can back off from min(order, i + 1) words to one.
     steps = sum((F.greatest(F.col("n_words") - i, F.lit(0)) for i in range(1, order)), F.lit(0))
     scored = (sums.groupBy("doc_id").agg(F.sum("words").alias("n_words"), F.sum("gain").alias("gain"))
-              .withColumn("log_score", F.col("gain") + steps * math.log(backoff)))
+              .withColumn("log_score", F.col("gain") + steps * math.log(backoff) - F.col("n_words") * math.log(max(total, 1))))
     return scored.select("doc_id", "n_words", "log_score",
                          F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).otherwise(0.0).alias("mean_log_score"))
 
