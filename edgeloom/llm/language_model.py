@@ -11,6 +11,10 @@ from edgeloom.llm.stages import discard, stored
 from edgeloom.llm.words import word_list
 from edgeloom.sources.tables import read_table
 
+# N-grams with at least this share of all words are looked up in memory. There are at most 500,000 of them, whatever the
+# corpus, at about 40 bytes each; they are most of what a text holds and the only ones that could overfill a partition.
+COMMON_SHARE = 1 / 500_000
+
 
 def gram_hash(words: Column, at: Column, n: int) -> Column:
     """A 64-bit key of the ``n`` words from ``at``, made of the keys of its first and its last ``n - 1`` words."""
@@ -26,7 +30,7 @@ def _exploded(docs: DataFrame, n: int) -> DataFrame:
 
 
 def count_tables(docs: DataFrame, order: int = 2, min_count: int = 2, backoff: float = 0.4) -> tuple[list[DataFrame], int]:
-    """For each n up to ``order`` a table ``gram, gain``, all but the last with ``n, score``, and the number of words.
+    """For each n up to ``order`` a table ``gram, n, gain``, all but the last with ``score``, and the number of words.
 
     ``score`` is the log of the share that an n-gram has of its context; for single words, it is the log of their count. ``gain`` is what finding it adds to the score
     of a word over backing off to the shorter n-gram. N-grams of two and more words count from
@@ -44,31 +48,41 @@ def count_tables(docs: DataFrame, order: int = 2, min_count: int = 2, backoff: f
         shorter = tables[-1]
         score = F.log(F.col("n") / F.col("context"))
         backed_off = F.col("_shorter") + math.log(backoff) - (math.log(max(total, 1)) if n == 2 else 0)
-        table = (counts.join(shorter.select(F.col("gram").alias("first"), F.col("n").alias("context")), "first")
-                 .join(shorter.select(F.col("gram").alias("last"), F.col("score").alias("_shorter")), "last")
+        table = (counts.join(shorter.select(F.col("gram").alias("first"), F.col("n").alias("context")).hint("shuffle_hash"), "first")
+                 .join(shorter.select(F.col("gram").alias("last"), F.col("score").alias("_shorter")).hint("shuffle_hash"), "last")
                  .select(F.xxhash64("first", "last").alias("gram"), "n", score.alias("score"),
                          (score - backed_off).alias("gain")))
         # Only the table of a longer n-gram needs the counts of this one.
-        tables.append(stored(table if n < order else table.select("gram", "gain"), "ngrams"))
+        tables.append(stored(table if n < order else table.drop("score"), "ngrams"))
         discard(counts)
     return tables, total
 
 
-def score_documents(docs: DataFrame, order: int = 2, min_count: int = 2, backoff: float = 0.4) -> DataFrame:
+def _found(grams: DataFrame, table: DataFrame, common_count: float) -> DataFrame:
+    """``doc_id, words, gain``: number and summed gain of the n-grams that are in ``table``; up to two rows a document."""
+    is_common = F.col("n") >= common_count
+    common = F.broadcast(table.where(is_common).select("gram", "gain"))
+    rare = table.where(~is_common).select("gram", "gain").hint("shuffle_hash")
+    parts = grams.join(common, "gram"), grams.join(common, "gram", "left_anti").join(rare, "gram")
+    sums = [part.groupBy("doc_id").agg(F.count("*").alias("words"), F.sum("gain").alias("gain")) for part in parts]
+    return sums[0].union(sums[1])
+
+
+def score_documents(docs: DataFrame, order: int = 2, min_count: int = 2, backoff: float = 0.4,
+                    common_share: float = COMMON_SHARE) -> DataFrame:
     """``doc_id, n_words, log_score, mean_log_score`` of every distinct doc_id, under the counts of all documents.
 
     Each word is scored by the longest n-gram that ends with it and is in the tables: its share of its context,
     times ``backoff`` for every word by which it is shorter than it could be. The sum telescopes: all words start from their
-    single-word score, and every longer n-gram found adds its gain. So each length is one join on the key of
-    the n-gram, and only sums for each document go on. Null and empty texts have no words and score 0; rows that
+    single-word score, and every longer n-gram found adds its gain. So each length is one lookup by the key of
+    the n-gram: common ones are found in memory, the others by a join. Only sums for each document go on. Null and empty texts have no words and score 0; rows that
     repeat a doc_id count as one document.
     """
     tables, total = count_tables(docs, order, min_count, backoff)
     sums = docs.select("doc_id", F.lit(0).cast("long").alias("words"), F.lit(0.0).alias("gain"))
     for n, table in enumerate(tables, 1):
         grams = _exploded(docs, n).select("doc_id", gram_hash(F.col("_words"), F.col("_at"), n).alias("gram"))
-        found = grams.join(table.select("gram", "gain"), "gram").groupBy("doc_id").agg(
-            F.count("*").alias("words"), F.sum("gain").alias("gain"))
+        found = _found(grams, table, total * common_share)
         sums = sums.union(stored(found.select("doc_id", (F.col("words") if n == 1 else F.lit(0).cast("long")).alias("words"), "gain"),
                                  "ngram_scores"))
         discard(table)

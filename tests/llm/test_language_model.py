@@ -34,6 +34,13 @@ def test_scores_equal_word_by_word_backoff(spark, rng, order):
         assert got[i].mean_log_score == pytest.approx(log_score / n if n else 0)
 
 
+def test_common_and_rare_ngrams_score_alike(spark, rng):
+    docs = spark.createDataFrame([(i, prose(rng, 200) + " the cat sat on the mat") for i in range(5)], "doc_id long, text string")
+    in_memory, joined, both = ({r.doc_id: r.log_score for r in score_documents(docs, common_share=share).collect()} for share in (0, 2, 0.005))
+    assert joined == pytest.approx(in_memory)
+    assert both == pytest.approx(in_memory)
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.n_words) for r in score_documents(docs).collect()) == [(0, 2), (1, 4)]
