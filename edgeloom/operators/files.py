@@ -25,6 +25,7 @@ from edgeloom.sources.storage import qualified, write_bytes
 
 # Volume root that stored blobs and catalog paths live under.
 VOLUME_ROOT = "/Volumes/fleet/raw"
+AUDIO_ROOT = "/Volumes/fleet/raw/audio"
 # Defaults used when a WAV header cannot be read.
 FALLBACK_RATE = 16_000
 FALLBACK_DURATION_MS = 1_000
@@ -119,8 +120,8 @@ def wav_header_fields(content: Column) -> dict[str, Column]:
             "data_bytes": data_bytes, "byte_rate": frame_rate}
 
 
-def catalog_rows(files: DataFrame, root: str = VOLUME_ROOT) -> DataFrame:
-    """One catalog row per file: name, volume path, content type, and WAV label, rate, duration."""
+def catalog_rows(files: DataFrame, root: str = VOLUME_ROOT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One catalog row per file: the columns to ``keep``, name, volume path, content type, and WAV label, rate, duration."""
     name = file_name(F.col("path"))
     is_wav = F.lower(name).endswith(".wav")
     h = wav_header_fields(F.col("content"))
@@ -129,6 +130,7 @@ def catalog_rows(files: DataFrame, root: str = VOLUME_ROOT) -> DataFrame:
     duration = F.when(h["valid"], F.floor(F.lit(1000) * h["data_bytes"] / h["byte_rate"])
                       ).otherwise(F.lit(FALLBACK_DURATION_MS))
     return files.select(
+        *keep,
         name.alias("file_name"),
         volume_path(F.col("path"), root).alias("file_path"),
         content_type(name).alias("content_type"),
@@ -181,3 +183,37 @@ def new_catalog_rows(catalog: DataFrame, existing: DataFrame | None) -> DataFram
     if existing is None:
         return fresh
     return fresh.join(existing.select("file_path").distinct(), "file_path", "left_anti")
+
+
+def _catalog_path(file_path: Column) -> Column:
+    return F.regexp_replace(file_path, "^dbfs:", "")
+
+
+def repair_catalog(files: DataFrame, catalog: DataFrame, root: str = AUDIO_ROOT) -> DataFrame:
+    """One catalog row for every file that exists, with rate and duration from the file itself.
+
+    Device and label come from the file's latest catalog row that has them. ``n_rows`` counts
+    its catalog rows; ``corrected`` tells whether one of them had another rate or duration.
+    """
+    own = (catalog_rows(files, keep=("path",)).drop("length")
+           .withColumn("file_path", F.concat(F.lit(root), F.regexp_replace("path", "^/data", ""))))
+    known = catalog.select(_catalog_path(F.col("file_path")).alias("file_path"), F.col("sample_rate").alias("_rate"),
+                           F.col("duration_ms").alias("_duration"), F.col("class_label").alias("_label"),
+                           "device_id", "device_name", "ingest_ts", F.lit(True).alias("_known"))
+
+    def latest(name: str) -> Column:
+        order = F.struct(-F.unix_micros("ingest_ts"), name)
+        return F.min_by(name, F.when(F.col(name).isNotNull(), order))
+
+    differs = ~(F.col("_rate").eqNullSafe(F.col("sample_rate")) & F.col("_duration").eqNullSafe(F.col("duration_ms")))
+    merged = own.join(known, "file_path", "left").groupBy(*own.columns).agg(
+        latest("_label").alias("_label"), latest("device_id").alias("device_id"), latest("device_name").alias("device_name"),
+        F.count("_known").alias("n_rows"), F.max(F.coalesce(F.col("_known") & differs, F.lit(False))).alias("corrected"))
+    return merged.select("path", "file_path", "file_name", "content_type", F.coalesce("_label", "class_label").alias("class_label"),
+                         "device_id", "device_name", "sample_rate", "duration_ms", "n_rows", "corrected")
+
+
+def rows_without_file(catalog: DataFrame, repaired: DataFrame) -> DataFrame:
+    """Catalog rows that name a file which doesn't exist."""
+    existing = repaired.select(F.col("file_path").alias("_existing"))
+    return catalog.join(existing, _catalog_path(F.col("file_path")) == F.col("_existing"), "left_anti")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from edgeloom.operators import packets as ops
 from edgeloom.operators import pretrigger as pre
 from edgeloom.operators import scores as score_ops
+from edgeloom.operators import switching
 from edgeloom.functions.time import utc_day
 from edgeloom.sources.storage import qualified, write_bytes
 from edgeloom.sources.tables import read_table
@@ -122,6 +123,11 @@ def gate_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("device_id", "boot_id", "t_ms", "class_idx", "label", "score")
 
 
+def switch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each device was switched on by voice, and for how long."""
+    return switching.switch_sessions(gate_silence(spark, data_dir))
+
+
 def write_clip_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write the clip table (with PCM), the rejected result packets and one WAV file per clip.
 
