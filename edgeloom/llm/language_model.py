@@ -29,7 +29,7 @@ def _exploded(docs: DataFrame, n: int) -> DataFrame:
     return words.select("doc_id", "_words", F.explode(F.sequence(F.lit(0), F.size("_words") - n)).alias("_at"))
 
 
-def count_tables(docs: DataFrame, order: int = 2, min_count: int = 2, backoff: float = 0.4) -> tuple[list[DataFrame], int]:
+def count_tables(docs: DataFrame, order: int = 3, min_count: int = 2, backoff: float = 0.4) -> tuple[list[DataFrame], int]:
     """For each n up to ``order`` a table ``gram, n, gain``, all but the last with ``score``, and the number of words.
 
     ``score`` is the log of the share that an n-gram has of its context; for single words, it is the log of their count. ``gain`` is what finding it adds to the score
@@ -68,7 +68,7 @@ def _found(grams: DataFrame, table: DataFrame, common_count: float) -> DataFrame
     return sums[0].union(sums[1])
 
 
-def score_documents(docs: DataFrame, order: int = 2, min_count: int = 2, backoff: float = 0.4,
+def score_documents(docs: DataFrame, order: int = 3, min_count: int = 2, backoff: float = 0.4,
                     common_share: float = COMMON_SHARE) -> DataFrame:
     """``doc_id, n_words, log_score, mean_log_score`` of every distinct doc_id, under the counts of all documents.
 

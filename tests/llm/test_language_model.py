@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from edgeloom.llm.language_model import score_documents
+from edgeloom.llm.language_model import document_scores, score_documents
 from tests.llm.conftest import prose
 
 
@@ -45,3 +45,12 @@ def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.n_words) for r in score_documents(docs).collect()) == [(0, 2), (1, 4)]
     assert score_documents(docs.limit(0)).collect() == []
+
+
+def test_common_pairs_in_senseless_order_score_below_prose(spark, scratch_dir):
+    # Made up for the test: every pair of words of the last text is common, but no three in a row are.
+    texts = ["a b c", "d b e", "c a", "e d"] * 5 + ["a b c a b c", "a b e d b c"]
+    spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    scores = {r.doc_id: r.log_score for r in document_scores(spark, scratch_dir).collect()}
+    assert [scores[i] for i in range(len(texts))] == pytest.approx([s for _, s in brute(texts, 3)])
+    assert scores[21] < scores[20] - 1
