@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +15,10 @@ from edgeloom.llm.words import word_list
 from edgeloom.sources.tables import read_table
 
 # N-grams with at least this share of all words are looked up in memory. There are at most 500,000 of them, whatever the
-# corpus, at about 40 bytes each; they are most of what a text holds and the only ones that could overfill a partition.
+# corpus, at about 70 bytes each; they are most of what a text holds and the only ones that could overfill a partition.
 COMMON_SHARE = 1 / 500_000
+# N-grams that a task lists before it sends them on.
+_ROWS = 250_000
 
 
 def gram_hash(words: Column, at: Column, n: int) -> Column:
@@ -29,71 +34,136 @@ def _exploded(docs: DataFrame, n: int) -> DataFrame:
     return words.select("doc_id", "_words", F.explode(F.sequence(F.lit(0), F.size("_words") - n)).alias("_at"))
 
 
-def count_tables(docs: DataFrame, order: int = 3, min_count: int = 2, backoff: float = 0.4) -> tuple[list[DataFrame], int]:
-    """For each n up to ``order`` a table ``gram, n, gain``, all but the last with ``score``, and the number of words.
+def _mixed(values: np.ndarray, seed: np.ndarray | np.uint64) -> np.ndarray:
+    """XXH64 of 8-byte values, as Spark computes it."""
+    def turned(x: np.ndarray, bits: int) -> np.ndarray:
+        return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
 
-    ``score`` is the log of the share that an n-gram has of its context; for single words, it is the log of their count. ``gain`` is what finding it adds to the score
-    of a word over backing off to the shorter n-gram. N-grams of two and more words count from
-    ``min_count`` occurrences; otherwise a text would find all of its own.
+    p1, p2, p3 = np.uint64(0x9E3779B185EBCA87), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
+    h = (seed + np.uint64(0x27D4EB2F165667C5 + 8)) ^ (turned(values * p2, 31) * p1)
+    h = turned(h, 27) * p1 + np.uint64(0x85EBCA77C2B2AE63)
+    h = (h ^ (h >> np.uint64(33))) * p2
+    h = (h ^ (h >> np.uint64(29))) * p3
+    return h ^ (h >> np.uint64(32))
+
+
+def text_grams(words: np.ndarray, n: int) -> list[np.ndarray]:
+    """The ``gram_hash`` of each distinct n-gram of a text, given those of its words, and how often the text has it.
+
+    Then follows how often the text has all of its words but the last; from two words on, also all but the first, and
+    those between. A sequence of no words occurs at every word.
     """
-    singles = _exploded(docs, 1).groupBy(gram_hash(F.col("_words"), F.col("_at"), 1).alias("gram")).agg(F.count("*").alias("n"))
-    singles = stored(singles.withColumn("score", F.log("n")).withColumn("gain", F.col("score")), "ngrams")
+    keys = [np.zeros(len(words) + 1, np.uint64), words.view(np.uint64)]
+    while len(keys) <= n:
+        keys.append(_mixed(keys[-1][1:], _mixed(keys[-1][:-1], np.uint64(42))))
+    grams, at, own = np.unique(keys[n], return_index=True, return_counts=True)
+
+    def times(size: int) -> np.ndarray:
+        if size == 0:
+            return np.full(len(words) + 1, len(words))
+        _, which, counts = np.unique(keys[size], return_inverse=True, return_counts=True)
+        return counts[which]
+
+    shorter = times(n - 1)
+    parts = [shorter[at]] if n == 1 else [shorter[at], shorter[at + 1], times(n - 2)[at + 1]]
+    return [grams.view(np.int64), own, *parts]
+
+
+def _own_grams(docs: DataFrame, n: int) -> DataFrame:
+    """``doc_id, gram, own, own_first``, from two words on also ``own_last, own_middle``, for every whole text."""
+    columns = ["gram", "own", "own_first", "own_last", "own_middle"][:3 if n == 1 else 5]
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            words = lists.flatten().to_numpy()
+            ends = np.cumsum(lists.value_lengths().to_numpy())
+            rows, found, size = [], [], 0
+            for row, end in enumerate(ends):
+                found.append(text_grams(words[ends[row - 1] if row else 0:end], n))
+                rows.append(np.full(len(found[-1][0]), row))
+                size += len(rows[-1])
+                if size >= _ROWS or row == len(ends) - 1:
+                    ids = batch.column(0).take(pa.array(np.concatenate(rows)))
+                    counts = [pa.array(np.concatenate(part), pa.int64()) for part in zip(*found)]
+                    yield pa.RecordBatch.from_arrays([ids, *counts], ["doc_id", *columns])
+                    rows, found, size = [], [], 0
+
+    words = F.transform(word_list(F.lower("text")), lambda word: F.xxhash64(word)).alias("_words")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, " + ", ".join(f"{c} long" for c in columns)
+    return docs.select("doc_id", words).where(F.size("_words") >= n).mapInArrow(build, schema)
+
+
+def count_tables(docs: DataFrame, order: int = 3) -> tuple[list[DataFrame], int]:
+    """For each n up to ``order`` a table ``gram, n`` of how often each n-gram occurs, and the number of words.
+
+    From two words on, a table also has how often all words of an n-gram but the last (``n_first``), all but the first
+    (``n_last``) and those between (``n_middle``) occur. It leaves out n-grams that occur once: only their own text has
+    them, and no text is scored by what it has itself.
+    """
+    singles = stored(_exploded(docs, 1).groupBy(gram_hash(F.col("_words"), F.col("_at"), 1).alias("gram")).agg(F.count("*").alias("n")), "ngrams")
     total = singles.agg(F.sum("n")).first()[0] or 0
     tables = [singles]
     for n in range(2, order + 1):
         first = gram_hash(F.col("_words"), F.col("_at"), n - 1)
         last = gram_hash(F.col("_words"), F.col("_at") + 1, n - 1)
         counts = stored(_exploded(docs, n).select(first.alias("first"), last.alias("last")).groupBy("first", "last")
-                        .agg(F.count("*").alias("n")).where(F.col("n") >= min_count), "ngrams")
+                        .agg(F.count("*").alias("n")).where(F.col("n") > 1), "ngrams")
         shorter = tables[-1]
-        score = F.log(F.col("n") / F.col("context"))
-        backed_off = F.col("_shorter") + math.log(backoff) - (math.log(max(total, 1)) if n == 2 else 0)
-        table = (counts.join(shorter.select(F.col("gram").alias("first"), F.col("n").alias("context")).hint("shuffle_hash"), "first")
-                 .join(shorter.select(F.col("gram").alias("last"), F.col("score").alias("_shorter")).hint("shuffle_hash"), "last")
-                 .select(F.xxhash64("first", "last").alias("gram"), "n", score.alias("score"),
-                         (score - backed_off).alias("gain")))
-        # Only the table of a longer n-gram needs the counts of this one.
-        tables.append(stored(table if n < order else table.drop("score"), "ngrams"))
+        middle = F.lit(total).cast("long") if n == 2 else F.col("n_first")
+        table = (counts.join(shorter.select(F.col("gram").alias("first"), F.col("n").alias("n_first")).hint("shuffle_hash"), "first")
+                 .join(shorter.select(F.col("gram").alias("last"), F.col("n").alias("n_last"), middle.alias("n_middle"))
+                       .hint("shuffle_hash"), "last")
+                 .select(F.xxhash64("first", "last").alias("gram"), "n", "n_first", "n_last", "n_middle"))
+        tables.append(stored(table, "ngrams"))
         discard(counts)
     return tables, total
 
 
-def _found(grams: DataFrame, table: DataFrame, common_count: float) -> DataFrame:
-    """``doc_id, words, gain``: number and summed gain of the n-grams that are in ``table``; up to two rows a document."""
+def _found(grams: DataFrame, table: DataFrame, common_count: float, gain: Column) -> DataFrame:
+    """``doc_id, words, gain``: number and summed gain of the n-grams that other texts have; up to two rows a document."""
     is_common = F.col("n") >= common_count
-    common = F.broadcast(table.where(is_common).select("gram", "gain"))
-    rare = table.where(~is_common).select("gram", "gain").hint("shuffle_hash")
-    parts = grams.join(common, "gram"), grams.join(common, "gram", "left_anti").join(rare, "gram")
-    sums = [part.groupBy("doc_id").agg(F.count("*").alias("words"), F.sum("gain").alias("gain")) for part in parts]
+    common = F.broadcast(table.where(is_common))
+    rare = table.where(~is_common).hint("shuffle_hash")
+    parts = grams.join(common, "gram"), grams.join(common.select("gram"), "gram", "left_anti").join(rare, "gram")
+    sums = [part.select("doc_id", "own", gain.alias("gain")).groupBy("doc_id")
+            .agg(F.sum("own").alias("words"), F.sum(F.col("own") * F.col("gain")).alias("gain")) for part in parts]
     return sums[0].union(sums[1])
 
 
-def score_documents(docs: DataFrame, order: int = 3, min_count: int = 2, backoff: float = 0.4,
-                    common_share: float = COMMON_SHARE) -> DataFrame:
-    """``doc_id, n_words, log_score, mean_log_score`` of every distinct doc_id, under the counts of all documents.
+def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4, common_share: float = COMMON_SHARE) -> DataFrame:
+    """``doc_id, n_words, log_score, mean_log_score`` of every distinct doc_id, each text under the counts of all others.
 
-    Each word is scored by the longest n-gram that ends with it and is in the tables: its share of its context,
-    times ``backoff`` for every word by which it is shorter than it could be. The sum telescopes: all words start from their
+    Each word is scored by the longest n-gram that ends with it and occurs in another text: its share of its context,
+    times ``backoff`` for every word by which it is shorter than it could be. A text's own occurrences are taken off all
+    counts; a word that no other text has counts as if it occurred once. The sum telescopes: all words start from their
     single-word score, and every longer n-gram found adds its gain. So each length is one lookup by the key of
     the n-gram: common ones are found in memory, the others by a join. Only sums for each document go on. Null and empty texts have no words and score 0; rows that
-    repeat a doc_id count as one document.
+    repeat a doc_id are texts of their own, and their scores are added up.
     """
-    tables, total = count_tables(docs, order, min_count, backoff)
+    tables, total = count_tables(docs, order)
     sums = docs.select("doc_id", F.lit(0).cast("long").alias("words"), F.lit(0.0).alias("gain"))
+
+    def others(part: str) -> Column:
+        return F.log(F.greatest(F.col(f"n{part}") - F.col(f"own{part}"), F.lit(1)))
+
     for n, table in enumerate(tables, 1):
-        grams = _exploded(docs, n).select("doc_id", gram_hash(F.col("_words"), F.col("_at"), n).alias("gram"))
-        found = _found(grams, table, total * common_share)
+        if n == 1:
+            # The word at place i of a text can back off from min(order, i + 1) words to one; each word bears an equal part.
+            size = F.col("own_first")
+            steps = sum((F.greatest(size - i, F.lit(0)) for i in range(1, order)), F.lit(0)) / size
+            gain = others("") - F.log(F.greatest(F.lit(total) - size, F.lit(1))) + steps * math.log(backoff)
+        else:
+            gain = F.when(F.col("n") > F.col("own"), others("") - others("_first") - others("_last") + others("_middle") - math.log(backoff)).otherwise(0.0)
+        found = _found(_own_grams(docs, n), table, total * common_share, gain)
         sums = sums.union(stored(found.select("doc_id", (F.col("words") if n == 1 else F.lit(0).cast("long")).alias("words"), "gain"),
                                  "ngram_scores"))
         discard(table)
-    # The word at place i of a text can back off from min(order, i + 1) words to one.
-    steps = sum((F.greatest(F.col("n_words") - i, F.lit(0)) for i in range(1, order)), F.lit(0))
-    scored = (sums.groupBy("doc_id").agg(F.sum("words").alias("n_words"), F.sum("gain").alias("gain"))
-              .withColumn("log_score", F.col("gain") + steps * math.log(backoff) - F.col("n_words") * math.log(max(total, 1))))
+    scored = sums.groupBy("doc_id").agg(F.sum("words").alias("n_words"), F.sum("gain").alias("log_score"))
     return scored.select("doc_id", "n_words", "log_score",
                          F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).otherwise(0.0).alias("mean_log_score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the corpus as a whole predicts each document."""
+    """How well the rest of the corpus predicts each document."""
     return score_documents(read_table(spark, data_dir, "documents"))

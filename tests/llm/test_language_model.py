@@ -7,19 +7,25 @@ from edgeloom.llm.language_model import document_scores, score_documents
 from tests.llm.conftest import prose
 
 
-def brute(texts, order, min_count=2, backoff=0.4):
+def brute(texts, order, backoff=0.4):
+    """Word by word, each text under the counts of all others; a word that they do not have counts once."""
     words = [(t or "").lower().split() for t in texts]
-    counts = Counter(tuple(w[i:i + n]) for w in words for n in range(1, order + 1) for i in range(len(w) - n + 1))
-    total = sum(map(len, words))
 
-    def score(gram):
+    def count(w):
+        return Counter(tuple(w[i:i + n]) for n in range(order + 1) for i in range(len(w) - n + (n > 0)))
+
+    every = sum(map(count, words), Counter())
+
+    def score(gram, others):
         if len(gram) == 1:
-            return counts[gram] / total
-        if counts[gram] >= min_count:
-            return counts[gram] / counts[gram[:-1]]
-        return backoff * score(gram[1:])
+            return max(others[gram], 1) / max(others[()], 1)
+        return others[gram] / others[gram[:-1]] if others[gram] else backoff * score(gram[1:], others)
 
-    return [(len(w), sum(math.log(score(tuple(w[max(0, i - order + 1):i + 1]))) for i in range(len(w)))) for w in words]
+    def total(w):
+        others = every - count(w)
+        return sum(math.log(score(tuple(w[max(0, i - order + 1):i + 1]), others)) for i in range(len(w)))
+
+    return [(len(w), total(w)) for w in words]
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
@@ -54,3 +60,19 @@ def test_common_pairs_in_senseless_order_score_below_prose(spark, scratch_dir):
     scores = {r.doc_id: r.log_score for r in document_scores(spark, scratch_dir).collect()}
     assert [scores[i] for i in range(len(texts))] == pytest.approx([s for _, s in brute(texts, 3)])
     assert scores[21] < scores[20] - 1
+
+
+def test_repeats_within_a_text_do_not_raise_its_score(spark):
+    # Made up for the test: the third text repeats a phrase that no other text has.
+    texts = ["the cat sat on the mat", "the cat sat on the rug", "on cat the " * 9]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    scores = {r.doc_id: r for r in score_documents(docs).collect()}
+    assert [scores[i].log_score for i in range(3)] == pytest.approx([s for _, s in brute(texts, 3)])
+    assert scores[2].mean_log_score < scores[0].mean_log_score
+
+
+def test_rows_that_repeat_an_id_add_up(spark):
+    texts = ["a b c", "a b d", "b c"]
+    docs = spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    want = [s for _, s in brute(texts, 3)]
+    assert {r.doc_id: r.log_score for r in score_documents(docs).collect()} == pytest.approx({0: want[0] + want[1], 1: want[2]})
