@@ -11,9 +11,9 @@ from edgeloom.llm.words import shingle_hash, shingle_starts, word_list
 from edgeloom.sources.tables import read_table
 
 SHINGLE = 5
-# Fingerprint bits: four blocks of 16. Two fingerprints at most 15 bits apart differ by at most
-# three bits in one of the blocks; one side flips up to two of them, the other up to one.
-RADIUS, BLOCKS, ITEM_FLIPS, WINDOW_FLIPS = 15, 4, 2, 1
+# Fingerprint bits: four blocks of 16. Two fingerprints at most 19 bits apart differ by at most
+# four bits in one of the blocks; each side flips up to two of them.
+RADIUS, BLOCKS, ITEM_FLIPS, WINDOW_FLIPS = 19, 4, 2, 2
 # An anchor row takes well under 100 bytes, so this many fit in every executor's memory.
 BROADCAST_ROWS = 500_000
 
@@ -48,7 +48,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     A window is as long as an item and lies where the two have a five-word shingle in common; no
     other window can be similar. Windows and items are fingerprinted, a multi-index over blocks of the
     fingerprint finds every pair of them within the radius, and a pair counts if the shingles, weighted
-    by how often they occur, are similar enough: shared weight over joint weight.
+    by how often they occur, are similar enough: shared weight over joint weight. The fingerprints of fewer than
+    one in a thousand pairs at a similarity of 0.8 are further apart than the radius; these pairs are missed.
 
     Items of fewer than five words take no part, as such phrases occur in clean text; nor do null or
     empty texts. Repeated rows count once. Empty tables give an empty result.

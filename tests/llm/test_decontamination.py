@@ -2,6 +2,7 @@ from collections import Counter
 
 from edgeloom.llm.decontamination import benchmark_passages, drop_contaminated
 from tests.llm.conftest import prose
+from tests.llm.test_near_duplicates import brute_fingerprint
 
 
 def weighted_similarity(a, b):
@@ -42,3 +43,16 @@ def test_empty_tables(spark):
     items = docs.withColumnRenamed("doc_id", "item_id")
     assert benchmark_passages(docs.limit(0), items).collect() == []
     assert benchmark_passages(docs, items.limit(0)).collect() == []
+
+
+def test_similar_passages_with_distant_fingerprints_are_found(spark, rng):
+    pairs = []
+    while len(pairs) < 3:
+        words = prose(rng, 52).split()
+        edited = [*words[:26], "other", *words[27:]]
+        a, b = (brute_fingerprint(" ".join(w), 5) for w in (words, edited))
+        if 15 < (a ^ b).bit_count() < 20:
+            pairs.append((len(pairs), " ".join(words), " ".join(edited)))
+    table = spark.createDataFrame(pairs, "item_id long, text string, edited string")
+    found = benchmark_passages(table.selectExpr("item_id AS doc_id", "edited AS text"), table)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 1), (2, 2)]

@@ -9,12 +9,12 @@ ODD = [(None, None, "x"), (900, None, "x"), (901, "", "x"), (902, " \t\n", "x"),
        (905, "Éa two", "x"), (906, "éa two", "x")]
 
 
-def brute_fingerprint(text):
+def brute_fingerprint(text, length=3):
     lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     if not words:
         return 0
-    shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))]
+    shingles = [" ".join(words[i:i + length]) for i in range(max(1, len(words) - length + 1))]
     hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
