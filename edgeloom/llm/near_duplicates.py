@@ -62,13 +62,21 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2)
 
 
 def keep_first_of_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
+    """``docs`` with one row of each near-duplicate group: that of the smallest doc_id.
 
-    Of rows that repeat that doc_id all stay; rows without a doc_id stay, as no group can name them.
+    Of rows that repeat this doc_id, the one with the smallest text stays. Rows without a doc_id are documents told apart by
+    their text; one of them stays only if no document of its group has a doc_id.
     """
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle, max_bits)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    unnamed = F.col("doc_id").isNull()
+    key = F.struct(unnamed.alias("unnamed"), "doc_id", F.when(unnamed, F.sha2(F.coalesce("text", F.lit("")), 256)).alias("text"))
+    keyed = docs.select(key.alias("_key"), *docs.columns)
+    groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle, max_bits)
+    later = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_key"))
+    repeated = stored(keyed.groupBy("_key").count().where("count > 1").select("_key"), "repeated_ids")
+    row = F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("_row")
+    firsts = keyed.join(repeated, "_key", "left_semi").groupBy("_key").agg(row).select("_key", "_row.*")
+    single = keyed.join(repeated, "_key", "left_anti").union(firsts)
+    return single.join(later, "_key", "left_anti").select(*docs.columns)
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

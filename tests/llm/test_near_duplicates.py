@@ -59,7 +59,15 @@ def test_one_document_of_each_group_stays(spark, rng):
     groups = {r.component_id for r in near_duplicate_groups(docs).collect()}
     kept = keep_first_of_groups(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == groups | {None}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(groups)
+
+
+def test_one_row_of_each_group_stays_if_ids_repeat_or_are_missing(spark, rng):
+    named, unnamed, both = (prose(rng, 60) for _ in range(3))
+    rows = [(1, named, "a"), (2, named, "a"), (None, unnamed, "a"), (None, both, "a"), (3, both, "a"), (4, None, "a")]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string, source string")
+    kept = keep_first_of_groups(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[4], rows[5]], key=str)
 
 
 def test_repeated_rows_and_an_empty_table(spark):
