@@ -25,8 +25,8 @@ FREEDOM = {
 }
 _TAG = "spdx license identifier"
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-_EXPRESSION = re.compile(r"spdx-license-identifier[ \t]*:[ \t]*([^\r\n]*)")
-_TOKEN = re.compile(r"[()]|[a-z0-9.+:-]+")
+_EXPRESSION = re.compile(r"spdx-license-identifier[ \t]*:[ \t]*((?:(?!spdx-license-identifier)[^\r\n])*)")
+_TOKEN = re.compile(r"\s*([()]|[a-z0-9.+:-]*[a-z0-9+])")
 _RANK = {"or": 1, "and": 2, "with": 3}
 
 
@@ -70,6 +70,28 @@ def parse_expression(text: str) -> list[str] | None:
     return out + waiting[::-1]
 
 
+def leading_expression(line: str) -> str:
+    """The longest licence expression, in lower case, at the start of a line on which other words may follow.
+
+    An expression that the end of the line cuts short is returned as it is.
+    """
+    line = re.sub(r"\*/|-->", " ", line).rstrip()
+    at, whole, depth, operand_next = 0, 0, 0, True
+    while at < len(line):
+        found = _TOKEN.match(line, at)
+        token = found[1] if found else ""
+        closes = token == ")" or token in _RANK
+        if not token or closes == operand_next or token == ")" and not depth:
+            return line[:whole]
+        depth += (token == "(") - (token == ")")
+        if token not in ("(", ")"):
+            operand_next = closes
+        at = found.end()
+        if not operand_next and not depth:
+            whole = at
+    return line
+
+
 def evaluate_expression(postfix: list[str]) -> tuple[set[str], float]:
     """The licences named and the freedom granted: the better of a choice, the worse of a conjunction.
 
@@ -118,7 +140,7 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
         labels.discard("cc-by")  # the longer notice names the licence
     scores = [FREEDOM[name] for name in base | labels]
     for expression in _EXPRESSION.findall(lowered) if tagged else ():
-        if postfix := parse_expression(expression):
+        if postfix := parse_expression(leading_expression(expression)):
             named, freedom = evaluate_expression(postfix)
             labels |= named
             scores.append(freedom)

@@ -29,6 +29,9 @@ def test_tags_are_parsed_and_evaluated(spark):
         "/* SPDX-License-Identifier: GPL-2.0-only OR (BSD-3-Clause AND MPL-2.0) */": ("bsd,gpl,mpl", 0.6),
         "SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0": ("gpl", 0.65),
         "SPDX-License-Identifier: MIT AND": ("", 0.0),
+        "SPDX-License-Identifier: MIT Copyright 2020 the authors": ("mit", 1.0),
+        "It has SPDX-License-Identifier: MIT. Or ask us.": ("mit", 1.0),
+        "SPDX-License-Identifier: (MIT OR GPL-2.0) (see below) SPDX-License-Identifier: MPL-2.0, as ever": ("gpl,mit,mpl", 0.6),
         "Licensed under CC BY-NC 4.0.": ("cc-by-nc", 0.1),
         "MIT License. SPDX-License-Identifier: AGPL-3.0": ("agpl,mit", 0.2),
         "no notice": ("", 0.0),
