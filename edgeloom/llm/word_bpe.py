@@ -5,7 +5,6 @@ from __future__ import annotations
 import functools
 import json
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,12 +16,11 @@ from pyspark.sql import functions as F
 
 from edgeloom.sources.tables import read_table
 
-_CACHE = 1_000_000
 _BATCH_BYTES = 1 << 25
 # Symbols of words that are merged together.
 _CELLS = 1 << 17
 # Latin letters, whose case and composition are the same in every version of Unicode, and ASCII.
-_LATIN = re.compile("[\t\n\r -~\u00a0-\u024f]*")
+_LATIN = "^[\t\n\r -~\u00a0-\u024f]*$"
 
 
 class PairMerger:
@@ -92,11 +90,24 @@ class PairMerger:
                 tree[rows, place] = np.minimum(tree[rows, 2 * place], tree[rows, 2 * place + 1])
 
 
+def _runs(values: np.ndarray, lengths: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``values`` holds runs of the given lengths; the ``wanted`` ones in order, and the length of each."""
+    sizes = lengths[wanted]
+    shift = (np.cumsum(lengths) - lengths)[wanted] - (np.cumsum(sizes) - sizes)
+    return values[np.repeat(shift, sizes) + np.arange(sizes.sum())], sizes
+
+
+def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` over consecutive runs of the given lengths, which may be 0."""
+    total, ends = np.concatenate([[0], np.cumsum(values)]), np.cumsum(lengths)
+    return total[ends] - total[ends - lengths]
+
+
 class WordEncoder:
     """Encodes and decodes texts with a tokenizer file that merges bytes within words and marks the ends of words.
 
-    The file's own rules normalise a text and cut it into words, which never hold white space; so the text is taken in
-    pieces between spaces, and each piece and word is encoded once. The caches are emptied when they are full.
+    The file's own rules normalise a text and cut it into words, which never hold white space. So texts are taken in
+    pieces between spaces, and each different piece and word of a batch is encoded once.
     """
 
     def __init__(self, path: str):
@@ -113,61 +124,67 @@ class WordEncoder:
         letters = [chr(byte if byte in visible else next(hidden)) for byte in range(256)]
         self.inner = np.array([vocabulary[letter] for letter in letters])
         self.last = np.array([vocabulary[letter + model["end_of_word_suffix"]] for letter in letters])
-        special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        self.tokens = {i: token for token, i in (vocabulary | special).items()}
-        self.special = {token: np.array([i], "<u4").tobytes() for token, i in special.items()}
-        self.cut_special = re.compile("(" + "|".join(map(re.escape, special)) + ")")
+        self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
+        tokens = {i: token for token, i in (vocabulary | self.special).items()}
+        self.tokens = pa.array([tokens.get(i) for i in range(max(tokens) + 1)])
         pattern = content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.latin_words = regex.compile(pattern).findall
+        self.latin_words = regex.compile(f" |{pattern}").findall
         self.normalizer = Tokenizer.from_file(path).normalizer
         self.cutter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
-        self.pieces = dict(self.special)
-        self.words: dict[str, bytes] = {}
-
-    def _cut(self, piece: str) -> list[str]:
-        if _LATIN.fullmatch(piece):
-            return self.latin_words(piece.lower())
-        return [word for word, _ in self.cutter.pre_tokenize_str(self.normalizer.normalize_str(piece))]
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode pieces that are not known yet."""
-        cut = {piece: self._cut(piece) for piece in pieces}
-        new = list({word for words in cut.values() for word in words if word not in self.words})
-        data = [word.encode() for word in new]
+
+    def _words(self, latin: list[str], others: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The words of all pieces one after another, and how many each piece has."""
+        found = pa.array(self.latin_words(" ".join(latin).lower()), pa.string())
+        between = pc.equal(found, " ")
+        gaps = np.flatnonzero(between.to_numpy(zero_copy_only=False))
+        n_latin = np.diff(np.concatenate([[-1], gaps, [len(found)]])) - 1 if latin else np.zeros(0, np.int64)
+        rest = [[piece] if piece in self.special else [word for word, _ in self.cutter.pre_tokenize_str(self.normalizer.normalize_str(piece))]
+                for piece in others]
+        words = pa.concat_arrays([found.filter(pc.invert(between)), pa.array([word for words in rest for word in words], pa.string())])
+        return words, np.concatenate([n_latin, np.array([len(words) for words in rest], np.int64)])
+
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after another, and how many each word has."""
+        data = [b"-" if word in self.special else word.encode() for word in words]
         lengths = np.array([len(d) for d in data], np.int64)
-        letters = np.frombuffer(b"".join(data), np.uint8)
-        symbols, ends = self.inner[letters], np.cumsum(lengths) - 1
+        letters, ends = np.frombuffer(b"".join(data), np.uint8), np.cumsum(lengths) - 1
+        symbols = self.inner[letters]
         symbols[ends] = self.last[letters[ends]]
-        ids, sizes = self.merger.merge(symbols, lengths)
-        encoded, at = ids.astype("<u4").tobytes(), [0, *(4 * np.cumsum(sizes)).tolist()]
-        known = self.words
-        known.update((word, encoded[a:b]) for word, a, b in zip(new, at, at[1:]))
-        self.pieces.update((piece, b"".join([known[word] for word in words])) for piece, words in cut.items())
+        for token in self.special.keys() & set(words):
+            symbols[ends[words.index(token)]] = self.special[token]
+        return self.merger.merge(symbols, lengths)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of whole texts as little-endian unsigned 32-bit integers; special tokens in a text keep their ids."""
-        if len(self.pieces) > _CACHE:
-            self.pieces = dict(self.special)
-            self.words = {}
-        known = self.pieces
-        parts = [self.cut_special.split(t) if any(s in t for s in self.special) else [t] for t in texts]
-        new = {piece for text in parts for part in text for piece in part.split(" ") if piece not in known}
-        if new:
-            self._learn(new)
-        return [b"".join([known[piece] for part in text for piece in part.split(" ")]) for text in parts]
-
-    def decode(self, ids: list[bytes]) -> list[str]:
+        for token in self.special:
+            texts = pc.replace_substring(texts, token, f" {token} ")
+        lists = pc.split_pattern(texts, " ")
+        pieces = lists.flatten().dictionary_encode()
+        is_latin = pc.and_(pc.match_substring_regex(pieces.dictionary, _LATIN), pc.invert(pc.is_in(pieces.dictionary, pa.array([*self.special]))))
+        latin, others = pieces.dictionary.filter(is_latin), pieces.dictionary.filter(pc.invert(is_latin))
+        words, n_words = self._words(latin.to_pylist(), others.to_pylist())
+        place = np.argsort(np.argsort(~is_latin.to_numpy(zero_copy_only=False), kind="stable"))  # Latin pieces come first
+        words = words.dictionary_encode()
+        ids, sizes = _runs(*self._word_ids(words.dictionary.to_pylist()), words.indices.to_numpy())
+        ids, sizes = _runs(ids, _sums(sizes, n_words), place[pieces.indices.to_numpy()])
+        ends = np.cumsum(_sums(sizes, pc.list_value_length(lists).to_numpy()))
+        offsets = np.concatenate([[0], 4 * ends]).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])
+
+    def decode(self, ids: pa.Array) -> pa.Array:
         """The tokens of each text in the letters of the vocabulary, with spaces between them, as the file defines no other way."""
-        return [" ".join(map(self.tokens.__getitem__, np.frombuffer(i, "<u4").tolist())) for i in ids]
+        offsets = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy() // 4)]).astype(np.int32)
+        found = self.tokens.take(pa.array(np.frombuffer(b"".join(ids.to_pylist()), "<u4")))
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), found), " ")
 
 
 @functools.lru_cache(maxsize=1)
 def _encoder(path: str) -> WordEncoder:
-    """One encoder for each worker process, so that later tasks find the words of earlier ones."""
+    """One encoder for each worker process."""
     return WordEncoder(path)
 
 
-def _mapped(rows: DataFrame, column: str, path: str, method: str, out: str, kind: pa.DataType, schema: str) -> DataFrame:
+def _mapped(rows: DataFrame, column: str, path: str, method: str, out: str, schema: str) -> DataFrame:
     """``rows`` with ``out``, which a method of the encoder makes of ``column``, in batches of about ``_BATCH_BYTES`` or one row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,8 +192,8 @@ def _mapped(rows: DataFrame, column: str, path: str, method: str, out: str, kind
             cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), batch.num_rows]
             for begin, end in zip(cuts, cuts[1:]):
                 part = batch.slice(begin, end - begin)
-                values = getattr(_encoder(path), method)(part.column(column).to_pylist())
-                yield part.drop_columns([column] if column == "text" else []).append_column(out, pa.array(values, kind))
+                values = getattr(_encoder(path), method)(part.column(column))
+                yield part.drop_columns([column] if column == "text" else []).append_column(out, values)
 
     return rows.mapInArrow(run, schema)
 
@@ -189,14 +206,14 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return _mapped(texts, "text", tokenizer_path, "encode", "ids", pa.binary(), f"doc_id {kind}, ids binary")
+    return _mapped(texts, "text", tokenizer_path, "encode", "ids", f"doc_id {kind}, ids binary")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id, ids, decoded`` of every row of ``encoded`` (``doc_id, ids``); no ids give an empty text."""
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return _mapped(encoded.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids")), "ids", tokenizer_path, "decode", "decoded",
-                   pa.string(), f"doc_id {kind}, ids binary, decoded string")
+                   f"doc_id {kind}, ids binary, decoded string")
 
 
 def document_word_tokens(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -21,9 +22,9 @@ def texts(rng):
 
 def check(texts):
     want = [LIBRARY.encode(text, add_special_tokens=False).ids for text in texts]
-    ids = OWN.encode(texts)
-    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == want
-    assert OWN.decode(ids) == [LIBRARY.decode(i, skip_special_tokens=False) for i in want]
+    ids = OWN.encode(pa.array(texts, pa.string()))
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids.to_pylist()] == want
+    assert OWN.decode(ids).to_pylist() == [LIBRARY.decode(i, skip_special_tokens=False) for i in want]
 
 
 def test_ids_and_decoded_text_equal_the_librarys(rng):
