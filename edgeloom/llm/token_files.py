@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import functools
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -11,27 +11,33 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from edgeloom.llm.runs import bounded, run_sums, runs
 from edgeloom.llm.stages import stored
 from edgeloom.session import work_dir
 from edgeloom.sources.storage import open_store, qualified
 from edgeloom.sources.tables import read_table
 
-# A single space between two other characters always starts a new piece for the byte-level splitter.
-_CUT = re.compile(r" (?<=\S )(?=\S)")
-_CACHE = 1_000_000
+# White space of any kind; the class is written out because the matcher knows only that of ASCII.
+_SPACE = "[\\s\\p{Z}\\x0b\\x1c-\\x1f\\x85]"
+# Pieces that are encoded as one text, and bytes of text that are encoded at a time.
+_JOINED = 50
+_BYTES = 1 << 23
+# Pieces whose ids are kept, at about 200 bytes each.
+_KNOWN = 1_000_000
 SEQUENCE = 2048
 _BATCH = 64
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level tokenizer file, each distinct piece once.
+    """Encodes texts with a byte-level tokenizer file, each different piece once until too many are known.
 
-    Such a tokenizer never merges across a space that begins a word, so the ids of a text are those
-    of its pieces one after another. The cache is emptied when it is full.
+    Such a tokenizer never merges across a single space between two other characters, as that space begins a word. So the
+    ids of a text are those of its pieces between such spaces one after another.
     """
 
     def __init__(self, path: str):
@@ -39,28 +45,66 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.dtype = np.dtype("<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
+        size = self.tokenizer.get_vocab_size()
+        self.dtype = np.dtype("<u2") if size <= 1 << 16 else np.dtype("<u4")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of the whole text as little-endian integers of ``dtype``."""
-        if any(s in text for s in self.special):
-            return self._ids(text)
-        first, *rest = _CUT.split(text)
-        known = self.pieces
-        try:
-            return self._ids(first) + b"".join([known[p] for p in rest])
-        except KeyError:
-            if len(known) > _CACHE:
-                known.clear()
-            new = list({p for p in rest if p not in known})
-            found = self.tokenizer.encode_batch([f" {p}" for p in new], add_special_tokens=False)
-            known.update((p, np.array(e.ids, dtype=self.dtype).tobytes()) for p, e in zip(new, found))
-            return self._ids(first) + b"".join([known[p] for p in rest])
+        # The tokens that begin with a space, which the vocabulary writes as this letter.
+        self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(size)])
+        self.known: dict[str, bytes] = {}
+
+    def _pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts one after another, each with the space before it, and how many each text has."""
+        lists = pc.split_pattern(texts, " ")
+        parts = lists.flatten().dictionary_encode()
+        code = parts.indices.to_numpy()
+        solid = [pc.and_(pc.not_equal(parts.dictionary, ""), pc.invert(pc.match_substring_regex(parts.dictionary, end))).to_numpy(zero_copy_only=False)[code]
+                 for end in (f"^{_SPACE}", f"{_SPACE}$")]
+        whole = np.zeros(len(texts), bool)
+        for token in self.special:  # a text that names a special token stays in one piece
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        lengths = pc.list_value_length(lists).to_numpy()
+        starts = solid[0] & np.concatenate([[False], solid[1][:-1]]) & ~np.repeat(whole, lengths)
+        first = np.cumsum(lengths) - lengths
+        starts[first] = True
+        heads = np.flatnonzero(starts)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(heads, len(code)), pa.int32()), parts.dictionary_decode()), " ")
+        lead = np.full(len(heads), " ", object)
+        lead[np.searchsorted(heads, first)] = ""
+        return pc.binary_join_element_wise(pa.array(lead, pa.string()), joined, ""), run_sums(starts, lengths)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode pieces that are not known yet.
+
+        A word with the space before it can be joined to others, since each token that begins with a space begins a new word.
+        """
+        words = [p for p in pieces if p[:1] == " " != p and p.count(" ") == 1 and not p[1].isspace() and not p[-1].isspace()]
+        others = [*set(pieces).difference(words)]
+        joined = ["".join(words[i:i + _JOINED]) for i in range(0, len(words), _JOINED)]
+        found = [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(joined + others, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, self.dtype), *found[:len(joined)]])
+        data, starts = ids.tobytes(), (np.flatnonzero(self.begins[ids]) * self.dtype.itemsize).tolist()
+        self.known.update((word, data[a:b]) for word, a, b in zip(words, starts, [*starts[1:], len(data)]))
+        self.known.update((piece, ids.tobytes()) for piece, ids in zip(others, found[len(joined):]))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of whole texts as little-endian integers of ``dtype``."""
+        pieces, n_pieces = self._pieces(texts)
+        pieces = pieces.dictionary_encode()
+        different = pieces.dictionary.to_pylist()
+        if len(self.known) > _KNOWN:
+            self.known = {}
+        self._learn([piece for piece in different if piece not in self.known])
+        found = [self.known[piece] for piece in different]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
+        ids, sizes = runs(np.frombuffer(b"".join(found), self.dtype), sizes, pieces.indices.to_numpy())
+        data, ends = ids.tobytes(), (np.cumsum(run_sums(sizes, n_pieces)) * self.dtype.itemsize).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str) -> TextEncoder:
+    """One encoder for each worker process."""
+    return TextEncoder(path)
 
 
 def _schema(dtype: np.dtype, length: int) -> pa.Schema:
@@ -146,11 +190,12 @@ def read_documents(uri: str) -> Iterator[tuple[int | None, bool, np.ndarray]]:
             yield current, True, piece
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 2, length: int = SEQUENCE) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 2, length: int = SEQUENCE,
+                      keep_order: bool = False) -> DataFrame:
     """Write every document of ``docs`` (``doc_id, text``) and return ``part, file, n_tokens``, one row for each file.
 
-    Files are in ascending order of doc_id by ``part``, and so are the documents in them; each document ends with
-    ``end_id``. Null and empty texts have that id alone; null ids come first; rows that repeat an id are all
+    Files are in ascending order of doc_id by ``part``, and so are the documents in them; with ``keep_order`` they stay in
+    the order of ``docs``, such as that of a random mix. Each document ends with ``end_id``. Null and empty texts have that id alone; null ids come first; rows that repeat an id are all
     written. A task that is run again writes a new file, and only the file of the attempt that counted is listed.
     """
     target = qualified(docs.sparkSession, folder)
@@ -159,21 +204,24 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         part, encoder, writer, total = TaskContext.get().partitionId(), None, None, 0
         for batch in batches:
             if writer is None:
-                encoder = TextEncoder(tokenizer_path)
+                encoder = _encoder(tokenizer_path)
                 store, path = open_store(target)
                 store.create_dir(path, recursive=True)
                 name = f"part-{part:05d}-{uuid.uuid4().hex}.arrow"
                 sink = store.open_output_stream(f"{path}/{name}")
                 writer = SequenceWriter(sink, encoder.dtype, length)
                 end = np.array([end_id], dtype=encoder.dtype).tobytes()
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                total += writer.add(doc_id, encoder.encode(text.as_py() or "") + end)
+            for part_of in bounded(batch, "text", _BYTES):
+                for doc_id, ids in zip(part_of.column("doc_id").to_pylist(), encoder.encode(part_of.column("text"))):
+                    total += writer.add(doc_id, ids + end)
         if writer is not None:
             writer.close()
             sink.close()
             yield pa.RecordBatch.from_pydict({"part": [part], "file": [f"{target}/{name}"], "n_tokens": [total]})
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    if not keep_order:
+        ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return stored(ordered.mapInArrow(write, "part long, file string, n_tokens long"), "token_files")
 
 
@@ -201,10 +249,10 @@ def token_index(files: DataFrame) -> DataFrame:
     return placed.repartition(partitions, "part").mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def tokenized(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Write the token files of ``docs`` to the shared folder and index them. The file defaults to one in ``TOKENIZER_DIR``."""
+def tokenized(docs: DataFrame, tokenizer_path: str | None = None, keep_order: bool = False) -> DataFrame:
+    """Write the token files of ``docs`` to the shared folder and index them. The tokenizer file defaults to one in ``TOKENIZER_DIR``."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return token_index(write_token_files(docs, path, work_dir(docs.sparkSession, "tokens")))
+    return token_index(write_token_files(docs, path, work_dir(docs.sparkSession, "tokens"), keep_order=keep_order))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

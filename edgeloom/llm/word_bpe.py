@@ -14,9 +14,10 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.llm.runs import bounded, run_sums, runs
 from edgeloom.sources.tables import read_table
 
-_BATCH_BYTES = 1 << 25
+_BATCH_BYTES = 1 << 23
 # Symbols of words that are merged together.
 _CELLS = 1 << 17
 # Latin letters, whose case and composition are the same in every version of Unicode, and ASCII.
@@ -90,19 +91,6 @@ class PairMerger:
                 tree[rows, place] = np.minimum(tree[rows, 2 * place], tree[rows, 2 * place + 1])
 
 
-def _runs(values: np.ndarray, lengths: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``values`` holds runs of the given lengths; the ``wanted`` ones in order, and the length of each."""
-    sizes = lengths[wanted]
-    shift = (np.cumsum(lengths) - lengths)[wanted] - (np.cumsum(sizes) - sizes)
-    return values[np.repeat(shift, sizes) + np.arange(sizes.sum())], sizes
-
-
-def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Sums of ``values`` over consecutive runs of the given lengths, which may be 0."""
-    total, ends = np.concatenate([[0], np.cumsum(values)]), np.cumsum(lengths)
-    return total[ends] - total[ends - lengths]
-
-
 class WordEncoder:
     """Encodes and decodes texts with a tokenizer file that merges bytes within words and marks the ends of words.
 
@@ -165,9 +153,9 @@ class WordEncoder:
         words, n_words = self._words(latin.to_pylist(), others.to_pylist())
         place = np.argsort(np.argsort(~is_latin.to_numpy(zero_copy_only=False), kind="stable"))  # Latin pieces come first
         words = words.dictionary_encode()
-        ids, sizes = _runs(*self._word_ids(words.dictionary.to_pylist()), words.indices.to_numpy())
-        ids, sizes = _runs(ids, _sums(sizes, n_words), place[pieces.indices.to_numpy()])
-        ends = np.cumsum(_sums(sizes, pc.list_value_length(lists).to_numpy()))
+        ids, sizes = runs(*self._word_ids(words.dictionary.to_pylist()), words.indices.to_numpy())
+        ids, sizes = runs(ids, run_sums(sizes, n_words), place[pieces.indices.to_numpy()])
+        ends = np.cumsum(run_sums(sizes, pc.list_value_length(lists).to_numpy()))
         offsets = np.concatenate([[0], 4 * ends]).astype(np.int32)
         return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])
 
@@ -188,10 +176,7 @@ def _mapped(rows: DataFrame, column: str, path: str, method: str, out: str, sche
     """``rows`` with ``out``, which a method of the encoder makes of ``column``, in batches of about ``_BATCH_BYTES`` or one row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            share = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(), dtype=np.int64) // _BATCH_BYTES
-            cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), batch.num_rows]
-            for begin, end in zip(cuts, cuts[1:]):
-                part = batch.slice(begin, end - begin)
+            for part in bounded(batch, column, _BATCH_BYTES):
                 values = getattr(_encoder(path), method)(part.column(column))
                 yield part.drop_columns([column] if column == "text" else []).append_column(out, values)
 

@@ -2,12 +2,16 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from edgeloom.llm.token_files import TextEncoder, open_sequences, tokenized, write_token_files
 from tests.llm.conftest import prose
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+WHOLE, OWN = Tokenizer.from_file(PATH), TextEncoder(PATH)
 
 
 def texts(rng):
@@ -16,10 +20,24 @@ def texts(rng):
 
 
 def test_pieces_give_the_ids_of_the_whole_text(rng):
-    whole, own = Tokenizer.from_file(PATH), TextEncoder(PATH)
-    for text in texts(rng)[1:]:
-        want = whole.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(own.encode(text), dtype=own.dtype).tolist() == want
+    whole, own = WHOLE, OWN
+    some = [*texts(rng)[1:], "a\n b \nc\u2003 d  e \u00a0f", "  two", "end  ", "x \x85 y \x0b z", " ", "a b\n", "Ġ Ġa aĠ"]
+    got = own.encode(pa.array(some))
+    for text, ids in zip(some, got):
+        assert np.frombuffer(ids, dtype=own.dtype).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(st.sampled_from(" \n\t\u00a0\u2003ab'1.é"), max_size=20), min_size=1, max_size=5))
+def test_any_white_space(some):
+    whole, own = WHOLE, OWN
+    assert [np.frombuffer(ids, own.dtype).tolist() for ids in own.encode(pa.array(some))] == [e.ids for e in whole.encode_batch(some, add_special_tokens=False)]
+
+
+def test_a_given_order_is_kept(spark, rng):
+    ids = rng.sample(range(100), 60)
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").coalesce(1)
+    assert [r.doc_id for r in sorted(tokenized(docs, PATH, keep_order=True).collect(), key=lambda r: r.start)] == ids
 
 
 def test_round_trip_of_files(spark, rng):
