@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before kept. Its result is written as Parquet and read
 again, so a stage can be inspected, and a lost executor never costs more than the stage at hand.
+
+Null and empty texts are documents like any other. Rows that repeat a doc_id or a text count as near-duplicates, of which
+one stays. An empty table gives an empty index.
 """
 
 from __future__ import annotations
@@ -34,8 +37,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token files of the mix, with their index."""
-    return token_files.tokenized(docs)
+    """Token files in the order of the mix, so that copies of a document stay apart, with their index."""
+    return token_files.tokenized(docs, keep_order=True)
 
 
 STAGES = [
