@@ -1,37 +1,23 @@
-"""Stupid-backoff scores of documents from n-gram count tables."""
+"""Stupid-backoff scores of documents from n-gram counts of the whole corpus."""
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.stages import discard, stored
+from edgeloom.llm.stages import stored
 from edgeloom.llm.words import word_list
 from edgeloom.sources.tables import read_table
 
-# N-grams with at least this share of all words are looked up in memory. There are at most 500,000 of them, whatever the
-# corpus, at about 70 bytes each; they are most of what a text holds and the only ones that could overfill a partition.
-COMMON_SHARE = 1 / 500_000
-# N-grams that a task lists before it sends them on.
-_ROWS = 250_000
-
-
-def gram_hash(words: Column, at: Column, n: int) -> Column:
-    """A 64-bit key of the ``n`` words from ``at``, made of the keys of its first and its last ``n - 1`` words."""
-    if n == 1:
-        return F.xxhash64(F.get(words, at))
-    return F.xxhash64(gram_hash(words, at, n - 1), gram_hash(words, at + 1, n - 1))
-
-
-def _exploded(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id, _words, _at`` for every n-gram of every whole text."""
-    words = docs.select("doc_id", word_list(F.lower("text")).alias("_words")).where(F.size("_words") >= n)
-    return words.select("doc_id", "_words", F.explode(F.sequence(F.lit(0), F.size("_words") - n)).alias("_at"))
+# Words of documents that a task counts together, and n-grams of all blocks in one part of the count table.
+BLOCK_WORDS = 1 << 21
+BUCKET_GRAMS = 1 << 22
 
 
 def _mixed(values: np.ndarray, seed: np.ndarray | np.uint64) -> np.ndarray:
@@ -47,119 +33,162 @@ def _mixed(values: np.ndarray, seed: np.ndarray | np.uint64) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def text_grams(words: np.ndarray, n: int) -> list[np.ndarray]:
-    """The ``gram_hash`` of each distinct n-gram of a text, given those of its words, and how often the text has it.
+def packed(values: np.ndarray) -> bytes:
+    """Integers with their first bytes side by side, then their second ones and so on, which compress well if neighbours are close."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
 
-    Then follows how often the text has all of its words but the last; from two words on, also all but the first, and
-    those between. A sequence of no words occurs at every word.
-    """
-    keys = [np.zeros(len(words) + 1, np.uint64), words.view(np.uint64)]
-    while len(keys) <= n:
-        keys.append(_mixed(keys[-1][1:], _mixed(keys[-1][:-1], np.uint64(42))))
-    grams, at, own = np.unique(keys[n], return_index=True, return_counts=True)
 
-    def times(size: int) -> np.ndarray:
-        if size == 0:
-            return np.full(len(words) + 1, len(words))
-        _, which, counts = np.unique(keys[size], return_inverse=True, return_counts=True)
-        return counts[which]
+def unpacked(data: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
 
-    shorter = times(n - 1)
-    parts = [shorter[at]] if n == 1 else [shorter[at], shorter[at + 1], times(n - 2)[at + 1]]
-    return [grams.view(np.int64), own, *parts]
+def _heads(*sorted_columns: np.ndarray) -> np.ndarray:
+    """Places at which a row differs from the one before, and the number of rows."""
+    n = len(sorted_columns[0])
+    changes = np.ones(n + 1, bool)
+    changes[1:n] = np.logical_or.reduce([c[1:] != c[:-1] for c in sorted_columns])
+    return np.flatnonzero(changes) if n else np.zeros(1, np.int64)
 
 
-def _own_grams(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id, gram, own, own_first``, from two words on also ``own_last, own_middle``, for every whole text."""
-    columns = ["gram", "own", "own_first", "own_last", "own_middle"][:3 if n == 1 else 5]
+class Block:
+    """Documents whose n-grams are counted together. All arrays have one value for each word."""
 
+    def __init__(self, row: dict):
+        self.doc_ids, lengths = row["doc_ids"], np.array(row["lengths"], np.int64)
+        self.words = unpacked(row["hashes"], np.uint64)[unpacked(row["codes"], np.int32)]
+        self.doc = np.repeat(np.arange(len(lengths)), lengths)
+        self.lengths, self.place = lengths, np.arange(len(self.doc)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+    def ends(self, n: int) -> np.ndarray:
+        """The words at which an n-gram of one document ends."""
+        return np.flatnonzero(self.place >= n - 1)
+
+    def grams(self, n: int) -> np.ndarray:
+        """A 64-bit key of the n words that end at each of ``ends(n)``."""
+        keys = self.words
+        for _ in range(n - 1):  # from the keys of its first and its last n - 1 words
+            keys = np.concatenate([keys[:1], _mixed(keys[1:], _mixed(keys[:-1], np.uint64(42)))])
+        return keys[self.ends(n)]
+
+
+def word_blocks(docs: DataFrame, block_words: int) -> DataFrame:
+    """``block, doc_ids, lengths, hashes, codes``: documents in blocks of at least ``block_words`` words, with hashes for words."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        n_waiting = 0
+
+        def block() -> pa.RecordBatch:
+            rows = pa.Table.from_batches(waiting).combine_chunks()
+            lists = rows.column("words").combine_chunks()
+            coded = lists.flatten().dictionary_encode()
+            lengths = lists.value_lengths().cast(pa.int64())
+            lists_of = [pa.ListArray.from_arrays([0, len(rows)], c) for c in (rows.column("doc_id").combine_chunks(), lengths)]
+            data = packed(coded.dictionary.to_numpy()), packed(coded.indices.to_numpy())
+            return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), *lists_of, *[pa.array([d], pa.binary()) for d in data]],
+                                              ["block", "doc_ids", "lengths", "hashes", "codes"])
+
         for batch in batches:
-            lists = batch.column(1)
-            words = lists.flatten().to_numpy()
-            ends = np.cumsum(lists.value_lengths().to_numpy())
-            rows, found, size = [], [], 0
-            for row, end in enumerate(ends):
-                found.append(text_grams(words[ends[row - 1] if row else 0:end], n))
-                rows.append(np.full(len(found[-1][0]), row))
-                size += len(rows[-1])
-                if size >= _ROWS or row == len(ends) - 1:
-                    ids = batch.column(0).take(pa.array(np.concatenate(rows)))
-                    counts = [pa.array(np.concatenate(part), pa.int64()) for part in zip(*found)]
-                    yield pa.RecordBatch.from_arrays([ids, *counts], ["doc_id", *columns])
-                    rows, found, size = [], [], 0
-
-    words = F.transform(word_list(F.lower("text")), lambda word: F.xxhash64(word)).alias("_words")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, " + ", ".join(f"{c} long" for c in columns)
-    return docs.select("doc_id", words).where(F.size("_words") >= n).mapInArrow(build, schema)
-
-
-def count_tables(docs: DataFrame, order: int = 3) -> tuple[list[DataFrame], int]:
-    """For each n up to ``order`` a table ``gram, n`` of how often each n-gram occurs, and the number of words.
-
-    From two words on, a table also has how often all words of an n-gram but the last (``n_first``), all but the first
-    (``n_last``) and those between (``n_middle``) occur. It leaves out n-grams that occur once: only their own text has
-    them, and no text is scored by what it has itself.
+            waiting.append(batch)
+            n_waiting += len(batch.column("words").flatten())
+            if n_waiting >= block_words:
+                yield block()
+                waiting, n_waiting = [], 0
+        if waiting:
+            yield block()
+
+    words = F.transform(word_list(F.lower("text")), lambda word: F.xxhash64(word)).alias("words")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", words).mapInArrow(
+        build, f"block string, doc_ids array<{kind}>, lengths array<long>, hashes binary, codes binary")
+
+
+def counts_elsewhere(blocks: DataFrame, n: int, buckets: int) -> DataFrame:
+    """``block, n, bucket, elsewhere``: how often the other blocks have each n-gram of a block, in ascending order of their keys.
+
+    The count table is partitioned by the key's range. A block sends each different n-gram once, with its count, to the
+    bucket that holds its key, and gets back one number for it; so a frequent n-gram does not overfill a bucket.
     """
-    singles = stored(_exploded(docs, 1).groupBy(gram_hash(F.col("_words"), F.col("_at"), 1).alias("gram")).agg(F.count("*").alias("n")), "ngrams")
-    total = singles.agg(F.sum("n")).first()[0] or 0
-    tables = [singles]
-    for n in range(2, order + 1):
-        first = gram_hash(F.col("_words"), F.col("_at"), n - 1)
-        last = gram_hash(F.col("_words"), F.col("_at") + 1, n - 1)
-        counts = stored(_exploded(docs, n).select(first.alias("first"), last.alias("last")).groupBy("first", "last")
-                        .agg(F.count("*").alias("n")).where(F.col("n") > 1), "ngrams")
-        shorter = tables[-1]
-        middle = F.lit(total).cast("long") if n == 2 else F.col("n_first")
-        table = (counts.join(shorter.select(F.col("gram").alias("first"), F.col("n").alias("n_first")).hint("shuffle_hash"), "first")
-                 .join(shorter.select(F.col("gram").alias("last"), F.col("n").alias("n_last"), middle.alias("n_middle"))
-                       .hint("shuffle_hash"), "last")
-                 .select(F.xxhash64("first", "last").alias("gram"), "n", "n_first", "n_last", "n_middle"))
-        tables.append(stored(table, "ngrams"))
-        discard(counts)
-    return tables, total
-
-
-def _found(grams: DataFrame, table: DataFrame, common_count: float, gain: Column) -> DataFrame:
-    """``doc_id, words, gain``: number and summed gain of the n-grams that other texts have; up to two rows a document."""
-    is_common = F.col("n") >= common_count
-    common = F.broadcast(table.where(is_common))
-    rare = table.where(~is_common).hint("shuffle_hash")
-    parts = grams.join(common, "gram"), grams.join(common.select("gram"), "gram", "left_anti").join(rare, "gram")
-    sums = [part.select("doc_id", "own", gain.alias("gain")).groupBy("doc_id")
-            .agg(F.sum("own").alias("words"), F.sum(F.col("own") * F.col("gain")).alias("gain")) for part in parts]
-    return sums[0].union(sums[1])
-
-
-def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4, common_share: float = COMMON_SHARE) -> DataFrame:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys, counts = np.unique(Block(row).grams(n), return_counts=True)
+                bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                cuts = _heads(bucket)
+                parts = [(int(bucket[a]), row["block"], packed(keys[a:b]), packed(counts[a:b])) for a, b in zip(cuts, cuts[1:])]
+                if parts:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*parts)], ["bucket", "block", "grams", "counts"])
+
+    def count(rows: pa.Table) -> pa.Table:
+        parts = [unpacked(data, np.uint64) for data in rows.column("grams").to_pylist()]
+        keys, counts = np.concatenate(parts), np.concatenate([unpacked(data, np.int64) for data in rows.column("counts").to_pylist()])
+        order = np.argsort(keys, kind="stable")
+        heads = _heads(keys[order])
+        elsewhere = np.empty(len(keys), np.int64)
+        elsewhere[order] = np.repeat(np.add.reduceat(counts[order], heads[:-1]), np.diff(heads))
+        cuts = np.cumsum([len(part) for part in parts])[:-1]
+        return pa.table({"block": rows.column("block"), "n": pa.array([n] * len(rows), pa.int32()), "bucket": rows.column("bucket"),
+                         "elsewhere": pa.array([packed(part) for part in np.split(elsewhere - counts, cuts)], pa.binary())})
+
+    sent = blocks.mapInArrow(send, "bucket long, block string, grams binary, counts binary")
+    return sent.groupBy("bucket").applyInArrow(count, "block string, n int, bucket long, elsewhere binary")
+
+
+def block_scores(block: Block, elsewhere: dict[int, np.ndarray], total: int, backoff: float) -> np.ndarray:
+    """The summed log score of each document of a block, given ``counts_elsewhere`` for each n and the number of all words."""
+    shorter = np.maximum(total - block.lengths, 1)[block.doc]  # words of all other texts
+    score = np.zeros(len(block.doc))
+    for n, counts in sorted(elsewhere.items()):
+        ends, keys = block.ends(n), block.grams(n)
+        order = np.argsort(keys, kind="stable")  # documents stay in order
+        grams, texts = _heads(keys[order]), _heads(keys[order], block.doc[ends][order])
+        others = np.empty(len(keys), np.int64)
+        others[order] = np.repeat(np.diff(grams) + counts, np.diff(grams)) - np.repeat(np.diff(texts), np.diff(texts))
+        if n == 1:
+            score = np.log(np.maximum(others, 1)) - np.log(shorter)
+        else:
+            found = others > 0
+            score[ends] += math.log(backoff)
+            score[ends[found]] = np.log(others[found]) - np.log(shorter[ends[found] - 1])
+        shorter = np.ones(len(block.doc), np.int64)
+        shorter[ends] = np.maximum(others, 1)
+    return np.bincount(block.doc, score, len(block.lengths)).astype(float)  # whole numbers if there are no words
+
+
+def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4, block_words: int = BLOCK_WORDS,
+                    bucket_grams: int = BUCKET_GRAMS) -> DataFrame:
     """``doc_id, n_words, log_score, mean_log_score`` of every distinct doc_id, each text under the counts of all others.
 
     Each word is scored by the longest n-gram that ends with it and occurs in another text: its share of its context,
     times ``backoff`` for every word by which it is shorter than it could be. A text's own occurrences are taken off all
-    counts; a word that no other text has counts as if it occurred once. The sum telescopes: all words start from their
-    single-word score, and every longer n-gram found adds its gain. So each length is one lookup by the key of
-    the n-gram: common ones are found in memory, the others by a join. Only sums for each document go on. Null and empty texts have no words and score 0; rows that
-    repeat a doc_id are texts of their own, and their scores are added up.
-    """
-    tables, total = count_tables(docs, order)
-    sums = docs.select("doc_id", F.lit(0).cast("long").alias("words"), F.lit(0.0).alias("gain"))
+    counts; a word that no other text has counts as if it occurred once. Every n-gram of every text is counted.
 
-    def others(part: str) -> Column:
-        return F.log(F.greatest(F.col(f"n{part}") - F.col(f"own{part}"), F.lit(1)))
+    Documents are read once into blocks. For each n, the blocks' n-grams meet their count table, partitioned by hash, and
+    each block then scores its documents. A task holds one block or one part of a table. The two exchange blocks x buckets
+    rows: beyond some terabytes of text, raise both sizes with the memory of the executors to keep these rows long.
 
-    for n, table in enumerate(tables, 1):
-        if n == 1:
-            # The word at place i of a text can back off from min(order, i + 1) words to one; each word bears an equal part.
-            size = F.col("own_first")
-            steps = sum((F.greatest(size - i, F.lit(0)) for i in range(1, order)), F.lit(0)) / size
-            gain = others("") - F.log(F.greatest(F.lit(total) - size, F.lit(1))) + steps * math.log(backoff)
-        else:
-            gain = F.when(F.col("n") > F.col("own"), others("") - others("_first") - others("_last") + others("_middle") - math.log(backoff)).otherwise(0.0)
-        found = _found(_own_grams(docs, n), table, total * common_share, gain)
-        sums = sums.union(stored(found.select("doc_id", (F.col("words") if n == 1 else F.lit(0).cast("long")).alias("words"), "gain"),
-                                 "ngram_scores"))
-        discard(table)
-    scored = sums.groupBy("doc_id").agg(F.sum("words").alias("n_words"), F.sum("gain").alias("log_score"))
+    Null and empty texts have no words and score 0; rows that repeat a doc_id are texts of their own, and their scores are
+    added up. An empty table gives no rows.
+    """
+    blocks = stored(word_blocks(docs, block_words), "word_blocks")
+    total = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    buckets = max(1, -(-total // bucket_grams))
+    found = [stored(counts_elsewhere(blocks, n, buckets), "ngram_counts") for n in range(1, order + 1)]
+    counts = found[0]
+    for more in found[1:]:
+        counts = counts.union(more)
+
+    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
+        parts: dict[int, list[np.ndarray]] = {n: [np.zeros(0, np.int64)] for n in range(1, order + 1)}
+        for row in counts.sort_by("bucket").to_pylist():
+            parts[row["n"]].append(unpacked(row["elsewhere"], np.int64))
+        documents = Block(block.to_pylist()[0])
+        scores = block_scores(documents, {n: np.concatenate(p) for n, p in parts.items()}, total, backoff)
+        return pa.table({"doc_id": block.column("doc_ids").combine_chunks().flatten(), "n_words": documents.lengths, "log_score": scores})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    scored = (blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, f"doc_id {kind}, n_words long, log_score double")
+              .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score")))
     return scored.select("doc_id", "n_words", "log_score",
                          F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).otherwise(0.0).alias("mean_log_score"))
 

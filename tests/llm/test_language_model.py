@@ -40,11 +40,12 @@ def test_scores_equal_word_by_word_backoff(spark, rng, order):
         assert got[i].mean_log_score == pytest.approx(log_score / n if n else 0)
 
 
-def test_common_and_rare_ngrams_score_alike(spark, rng):
-    docs = spark.createDataFrame([(i, prose(rng, 200) + " the cat sat on the mat") for i in range(5)], "doc_id long, text string")
-    in_memory, joined, both = ({r.doc_id: r.log_score for r in score_documents(docs, common_share=share).collect()} for share in (0, 2, 0.005))
-    assert joined == pytest.approx(in_memory)
-    assert both == pytest.approx(in_memory)
+def test_blocks_and_parts_of_the_count_table_do_not_matter(spark, rng):
+    docs = spark.createDataFrame([(i, prose(rng, 200) + " the cat sat on the mat") for i in range(12)], "doc_id long, text string").repartition(3)
+    whole, parts = ({r.doc_id: r.log_score for r in score_documents(docs, block_words=words, bucket_grams=grams).collect()}
+                    for words, grams in ((1 << 21, 1 << 22), (1, 50)))
+    assert parts == pytest.approx(whole)
+    assert len(whole) == 12
 
 
 def test_odd_tables(spark):
