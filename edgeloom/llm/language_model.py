@@ -16,8 +16,8 @@ from edgeloom.llm.words import word_list
 from edgeloom.sources.tables import read_table
 
 # Words of documents that a task counts together, and n-grams of all blocks in one part of the count table.
-BLOCK_WORDS = 1 << 21
-BUCKET_GRAMS = 1 << 22
+BLOCK_WORDS = 1 << 19
+BUCKET_GRAMS = 1 << 21
 
 
 def _mixed(values: np.ndarray, seed: np.ndarray | np.uint64) -> np.ndarray:
