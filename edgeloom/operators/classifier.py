@@ -1,13 +1,9 @@
-"""Keyword classifier: clip features, MLlib training, evaluation, distillation and scoring.
-
-Features are computed per clip in one Arrow-batched Python stage (NumPy front
-end of :mod:`edgeloom.operators.frontend`); training and inference run in MLlib
-on the JVM.  MLlib has no convolutional network, so the classifier is a
-multinomial logistic regression (the student) and, for distillation, a
-multilayer perceptron (the teacher).  Distillation follows Hinton, Vinyals and
-Dean (2015): the student is fit to a blend of the hard labels (weight alpha)
-and the teacher's temperature-softened outputs, expressed as one weighted row
-per (example, class).
+"""Keyword classifier: clip features, training rows, evaluation, distillation and scoring.
+
+Features are computed per clip in one Arrow-batched Python stage (NumPy front end of
+:mod:`edgeloom.operators.frontend`); the model is the convolutional network of
+:mod:`edgeloom.operators.convnet`. Distillation follows Hinton, Vinyals and Dean (2015): the student is fit to a
+blend of the hard labels (weight alpha) and the teacher's temperature-softened outputs.
 """
 
 from __future__ import annotations
@@ -16,17 +12,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
-                                       MultilayerPerceptronClassifier)
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.operators import audio
 from edgeloom.operators import frontend as fe
+from edgeloom.operators.convnet import KeywordNet, class_probabilities
 
 FEATURE_SCHEMA = ("path string, label string, label_id int, split string, ok boolean, "
-                  "n_frames int, spectrogram binary, features array<double>, "
+                  "n_frames int, spectrogram binary, "
                   "stretch double, gain_db double, snr_db double")
 WAVEFORM_SCHEMA = ("path string, label string, label_id int, split string, ok boolean, waveform binary, "
                    "stretch double, gain_db double, snr_db double")
@@ -75,8 +69,7 @@ def _feature_batches(augment_train: bool):
                 spec = fe.spectrogram(x) if ok else np.zeros((fe.N_FRAMES, fe.N_CHANNELS), np.int8)
                 rows.append({"path": r["path"], "label": r["label"], "label_id": r["label_id"],
                              "split": r["split"], "ok": ok, "n_frames": spec.shape[0],
-                             "spectrogram": spec.tobytes(),
-                             "features": fe.summary_vector(spec).tolist(), **draws})
+                             "spectrogram": spec.tobytes(), **draws})
             yield pd.DataFrame(rows, columns=[f.split()[0] for f in FEATURE_SCHEMA.split(", ")])
     return run
 
@@ -96,7 +89,7 @@ def clip_waveforms(files: DataFrame, augment_train: bool = False, seed: int = SE
 
 
 def clip_features(files: DataFrame, augment_train: bool = False, seed: int = SEED) -> DataFrame:
-    """Spectrogram and summary vector of every clip; zeros when a clip does not decode.
+    """Spectrogram of every clip; zeros when a clip does not decode.
 
     ``files`` carries path, content, label, label_id and split.  Decoding,
     resampling to 16 kHz, preparation, augmentation (training rows, seeded per
@@ -106,56 +99,28 @@ def clip_features(files: DataFrame, augment_train: bool = False, seed: int = SEE
     return _seeded(files, seed).mapInPandas(_feature_batches(augment_train), FEATURE_SCHEMA)
 
 
-def as_training_rows(features: DataFrame) -> DataFrame:
-    return features.select("path", "label", "label_id", "split",
-                           array_to_vector("features").alias("features"),
-                           F.col("label_id").cast("double").alias("y"))
-
-
-# Feature rows per partition of a cached training table (136 doubles each: about 60 MB).
-ROWS_PER_PARTITION = 50_000
+# Rows per partition of a cached training table (a spectrogram of 7 KB each: about 70 MB).
+ROWS_PER_PARTITION = 10_000
 
 
-def cached_training_table(rows: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Cache the training rows in partitions sized by their count.
-
-    Every optimiser iteration is one pass over this table, so its partition
-    count sets the per-iteration task count: one partition for a small corpus,
-    ``count / rows_per_partition`` for a large one.
-    """
-    first = rows.persist()
-    n = first.count()
-    parts = max(1, -(-n // rows_per_partition))
-    current = first.rdd.getNumPartitions()
-    sized = first.coalesce(parts) if parts < current else first.repartition(parts)
-    sized = sized.persist()
+def cached_training_table(features: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Cache the training rows in partitions sized by their count; which rows share one depends on their paths alone."""
+    first = features.select("path", "label", "label_id", "split", "spectrogram").persist()
+    sized = first.repartition(max(1, -(-first.count() // rows_per_partition)), "path").persist()
     sized.count()
     first.unpersist()
     return sized
 
 
-def fit_classifier(train: DataFrame, reg: float = 0.01, max_iter: int = 50) -> LogisticRegressionModel:
-    """Multinomial logistic regression on the standardised feature vectors."""
-    lr = LogisticRegression(featuresCol="features", labelCol="y", family="multinomial",
-                            regParam=reg, elasticNetParam=0.0, maxIter=max_iter, tol=1e-5)
-    return lr.fit(train)
-
+def hard_target(n_classes: int) -> Column:
+    """The distribution that has all of its mass on a row's own label."""
+    return F.transform(F.sequence(F.lit(0), F.lit(n_classes - 1)), lambda i: F.when(i == F.col("label_id"), 1.0).otherwise(0.0))
 
-def fit_teacher(train: DataFrame, n_classes: int, hidden: int = 64, seed: int = SEED,
-                max_iter: int = 50):
-    """A wider multilayer perceptron used as the distillation teacher."""
-    n_features = len(train.select("features").first()[0])
-    mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="y",
-                                         layers=[n_features, hidden, n_classes], seed=seed,
-                                         maxIter=max_iter, blockSize=32)
-    return mlp.fit(train)
 
-
-def predictions(model, rows: DataFrame) -> DataFrame:
-    """Rows with ``predicted_id`` and class ``probability`` (array)."""
-    out = model.transform(rows)
-    return out.withColumn("predicted_id", F.col("prediction").cast("int")).withColumn(
-        "probs", vector_to_array("probability"))
+def predictions(net: KeywordNet, rows: DataFrame) -> DataFrame:
+    """Rows with the class probabilities ``probs`` and ``predicted_id``, the most probable class; ties go to the lowest id."""
+    scored = rows.withColumn("probs", class_probabilities(net, F.col("spectrogram")))
+    return scored.withColumn("predicted_id", F.array_position("probs", F.array_max("probs")).cast("int") - 1)
 
 
 def per_class_accuracy(pred: DataFrame) -> DataFrame:
@@ -180,27 +145,12 @@ def soft_targets(teacher_pred: DataFrame, temperature: float = DISTILL_TEMPERATU
     return teacher_pred.withColumn("soft", F.transform(shifted, lambda v: v / total))
 
 
-def distillation_rows(soft: DataFrame, alpha: float = DISTILL_ALPHA) -> DataFrame:
-    """One weighted row per (example, class): alpha * hard label + (1 - alpha) * soft target."""
-    exploded = soft.select("features", "label_id", F.posexplode("soft").alias("c", "p"))
-    weight = (F.lit(alpha) * F.when(F.col("c") == F.col("label_id"), 1.0).otherwise(0.0)
-              + F.lit(1.0 - alpha) * F.col("p"))
-    return exploded.select("features", F.col("c").cast("double").alias("y"), weight.alias("w")).filter(
-        F.col("w") > 0)
-
-
-def fit_student(rows: DataFrame, reg: float = 0.01, max_iter: int = 50) -> LogisticRegressionModel:
-    lr = LogisticRegression(featuresCol="features", labelCol="y", weightCol="w",
-                            family="multinomial", regParam=reg, maxIter=max_iter, tol=1e-5)
-    return lr.fit(rows)
+def blended_target(n_classes: int, alpha: float = DISTILL_ALPHA) -> Column:
+    """alpha * hard label + (1 - alpha) * soft target."""
+    return F.zip_with(hard_target(n_classes), "soft", lambda hard, soft: alpha * hard + (1 - alpha) * soft)
 
 
 def int8_scores(pred: DataFrame) -> DataFrame:
     """Class probabilities as int8 outputs (scale 1/256, zero point -128), as on the board."""
     return pred.withColumn("scores", F.transform(
         "probs", lambda p: F.least(F.round(p * 256).cast("int") - 128, F.lit(127))))
-
-
-def coefficients(model: LogisticRegressionModel) -> tuple[np.ndarray, np.ndarray]:
-    """Weights (classes x features) and intercepts of a fitted model, for use inside tasks."""
-    return model.coefficientMatrix.toArray(), model.interceptVector.toArray()

@@ -214,9 +214,3 @@ def spectrogram(x: np.ndarray, n_frames: int = N_FRAMES) -> np.ndarray:
     if len(spec) < n_frames:
         spec = np.concatenate([np.full((n_frames - len(spec), N_CHANNELS), -128, np.int8), spec])
     return spec[-n_frames:]
-
-
-def summary_vector(spec: np.ndarray) -> np.ndarray:
-    """Fixed-length classifier input: per-channel mean and standard deviation over frames."""
-    s = spec.astype(np.float64)
-    return np.concatenate([s.mean(axis=0), s.std(axis=0)])

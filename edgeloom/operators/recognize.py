@@ -58,9 +58,8 @@ def recognize_views(clips: DataFrame, make_recognizer: Callable[[], Recognizer])
     return clips.select("path", "pcm").mapInPandas(_recognize(make_recognizer), HYPOTHESIS_SCHEMA)
 
 
-def classifier_recognizer(weights: np.ndarray, intercepts: np.ndarray,
-                          labels: list[str]) -> Callable[[], Recognizer]:
-    """A one-word recogniser from a fitted keyword classifier's coefficients.
+def classifier_recognizer(probabilities: Callable[[np.ndarray], np.ndarray], labels: list[str]) -> Callable[[], Recognizer]:
+    """A one-word recogniser from the class probabilities that a fitted keyword classifier gives to spectrograms.
 
     The view is normalised, denoised and trimmed as the training clips were. Each second of it, half a
     second apart and up to its end, is scored after one second of silence; the word is the most likely label
@@ -72,13 +71,9 @@ def classifier_recognizer(weights: np.ndarray, intercepts: np.ndarray,
                 return []
             x = fe.trim_below_peak(fe.reduce_noise(fe.peak_normalize(x)))
             last = max(len(x) - fe.RATE, 0)
-            scored = []
-            for start in [*range(0, last, fe.RATE // 2), last]:
-                padded = np.concatenate([np.zeros(fe.RATE), fe.fit_length(x[start:start + fe.RATE], fe.RATE, 0.0)])
-                z = weights @ fe.summary_vector(fe.spectrogram(padded)) + intercepts
-                p = np.exp(z - z.max())
-                scored.append(p / p.sum())
-            p = max(scored, key=np.max)
+            seconds = [np.concatenate([np.zeros(fe.RATE), fe.fit_length(x[start:start + fe.RATE], fe.RATE, 0.0)])
+                       for start in [*range(0, last, fe.RATE // 2), last]]
+            p = max(probabilities(np.stack([fe.spectrogram(second) for second in seconds])), key=np.max)
             best = int(np.argmax(p))
             return [(labels[best], round(float(p[best]), 2), True)]
         return recognize

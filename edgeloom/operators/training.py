@@ -86,19 +86,20 @@ def _seeded_hash(seed: int):
     return F.xxhash64(F.lit(seed), F.col("path"))
 
 
-def stratified_split(manifest: DataFrame, quotas: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+def stratified_split(manifest: DataFrame, quotas: DataFrame, seed: int = SPLIT_SEED, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each manifest row of a kept class with its label id and split ('train' or 'val').
 
     Within a class rows are ordered by a seeded hash of the path; the first
     ``n_val`` go to validation.  The quota table has one row per class; Spark
-    broadcasts it when its measured size is under the broadcast threshold.
+    broadcasts it when its measured size is under the broadcast threshold.  Columns to
+    ``keep`` also order rows that share a path.
     """
     h = _seeded_hash(seed)
     rows = (manifest.join(quotas.select("label", "label_id", "n_val"), "label")
             .withColumn("_h", h))
-    numbered = running_row_number(rows, ["label"], ["_h", "path"], F.shiftright("_h", 48), "_pos")
+    numbered = running_row_number(rows, ["label"], ["_h", "path", *keep], F.shiftright("_h", 48), "_pos")
     return numbered.select(
-        "path", "label", "label_id",
+        *keep, "path", "label", "label_id",
         F.when(F.col("_pos") < F.col("n_val"), F.lit("val")).otherwise(F.lit("train")).alias("split"))
 
 

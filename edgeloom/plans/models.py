@@ -12,9 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.operators import audio, classifier as clf, training as train_ops
+from edgeloom.operators import audio, classifier as clf, convnet, packets, training as train_ops
 from edgeloom.operators import recognize as rec
 from edgeloom.operators import words
+from edgeloom.plans import labels
 from edgeloom.session import ensure_shared_dir, work_dir
 from edgeloom.sources.tables import read_table
 
@@ -77,11 +78,16 @@ def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.lit(68).alias("n_channels"), "spectrogram")
 
 
-def _fit(spark: SparkSession, data_dir: str):
+def _training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, int]:
+    """Cached rows with augmented training clips, the class ids, and their number."""
     feats, ids = _features(spark, data_dir, augment_train=True)
-    rows = clf.cached_training_table(clf.as_training_rows(feats))
-    model = clf.fit_classifier(rows.filter(F.col("split") == "train"))
-    return model, rows, ids
+    return clf.cached_training_table(feats), ids, ids.count()
+
+
+def _fit(spark: SparkSession, data_dir: str):
+    rows, ids, n_classes = _training_rows(spark, data_dir)
+    train = rows.filter(F.col("split") == "train").withColumn("target", clf.hard_target(n_classes))
+    return convnet.fit_network(train, n_classes), rows, ids
 
 
 def _release(result: DataFrame, rows: DataFrame) -> DataFrame:
@@ -99,7 +105,7 @@ def _release(result: DataFrame, rows: DataFrame) -> DataFrame:
 def train_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the keyword classifier on the training split; per class, validation hits."""
     model, rows, _ = _fit(spark, data_dir)
-    model.write().overwrite().save(model_dir or os.path.join(work_dir(spark, "keyword_model"), "model"))
+    convnet.save_network(spark, model, model_dir or os.path.join(work_dir(spark, "keyword_model"), "model"))
     pred = clf.predictions(model, rows.filter(F.col("split") == "val"))
     return _release(clf.per_class_accuracy(pred).select("label", "label_id", "n_val", "n_correct"),
                     rows)
@@ -114,13 +120,11 @@ def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distill_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class: validation hits of the teacher and of the distilled student, and their agreement."""
-    feats, ids = _features(spark, data_dir, augment_train=True)
-    rows = clf.cached_training_table(clf.as_training_rows(feats))
+    rows, _, n_classes = _training_rows(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
-    n_classes = ids.count()
-    teacher = clf.fit_teacher(train, n_classes)
+    teacher = convnet.fit_network(train.withColumn("target", clf.hard_target(n_classes)), n_classes, n_filters=32)
     soft = clf.soft_targets(clf.predictions(teacher, train))
-    student = clf.fit_student(clf.distillation_rows(soft))
+    student = convnet.fit_network(soft.withColumn("target", clf.blended_target(n_classes)), n_classes, n_filters=8)
     val = rows.filter(F.col("split") == "val")
     t_pred = clf.predictions(teacher, val).select("path", F.col("predicted_id").alias("t_id"))
     s_pred = clf.predictions(student, val).select("path", "label", "label_id",
@@ -140,24 +144,75 @@ def score_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model, rows, _ = _fit(spark, data_dir)
     files, _ = _labelled_files(spark, data_dir, every_wav=True)
-    pred = clf.int8_scores(clf.predictions(model, clf.as_training_rows(clf.clip_features(files))))
+    pred = clf.int8_scores(clf.predictions(model, clf.clip_features(files)))
     return _release(pred.select("path", "label", "split", "scores",
                                 F.col("predicted_id").alias("top_class")), rows)
 
 
+def backtest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a newly trained classifier labels the clips that devices sent, by the label that the device gave.
+
+    Each clip is prepared like a training clip, seeded by its own samples, so equal clips get equal labels.
+    """
+    model, rows, ids = _fit(spark, data_dir)
+    tagged = packets.tag_packets(read_table(spark, data_dir, "packets"), read_table(spark, data_dir, "class_vocab"))
+    clips = packets.fold_segments(packets.segment_tagged(tagged)).filter(F.col("local_idx") >= 0)
+    header = F.lit(packets.wav_header(packets.CLIP_BYTES))
+    files = clips.select(F.sha2("pcm", 256).alias("path"), "label", F.lit(None).cast("int").alias("label_id"),
+                         F.lit(None).cast("string").alias("split"), F.concat(header, "pcm").alias("content"))
+    counts = clf.confusion(clf.predictions(model, clf.clip_features(files)), ids)
+    return _release(counts.select(F.col("label").alias("device_label"), F.col("predicted").alias("model_label"), "n"), rows)
+
+
+def _training_audio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared audio of every file whose class, by its corrected label, is kept; training clips are augmented."""
+    files = read_table(spark, data_dir, "audio_files")
+    plan = labels.plan_relabels(spark, data_dir).select(F.col("original_path").alias("original"), "new_path")
+    named = (files.select(F.col("path").alias("original")).join(plan, "original", "left")
+             .select("original", F.coalesce("new_path", "original").alias("path"))
+             .filter(train_ops.is_manifest_file(F.col("path"))).withColumn("label", train_ops.manifest_label(F.col("path"))))
+    counts = train_ops.class_counts(named)
+    quotas = train_ops.split_quotas(counts.join(train_ops.encode_labels(counts).select("label", "label_id"), "label"))
+    split = train_ops.stratified_split(named, quotas, keep=("original",)).select(F.col("original").alias("path"), "label", "label_id", "split")
+    return clf.clip_waveforms(files.select("path", "content").join(split, "path"), augment_train=True)
+
+
+def build_training_audio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training-ready audio of all field recordings: corrected labels, split, prepared and augmented waveforms.
+
+    Files that a refined label renames count under their new path; those whose paths become equal all stay.
+    """
+    return _training_audio(spark, data_dir).select("path", "label", "label_id", "split", "waveform")
+
+
+def write_training_audio(spark: SparkSession, data_dir: str, out_dir: str, failures_dir: str, split: str | None = None) -> None:
+    """Write the examples as a table by split, and append the paths of clips that do not decode to a table of their own.
+
+    With ``split``, only that one is built and replaced; the other stays as it is.
+    """
+    ensure_shared_dir(spark)
+    clips = _training_audio(spark, data_dir)
+    if split is not None:
+        clips = clips.filter(F.col("split") == split)
+    clips = clips.checkpoint()
+    (clips.select("path", "label", "label_id", "waveform", "split").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("split").parquet(out_dir))
+    failed = clips.filter(~F.col("ok")).select("path", "label", "split", F.current_timestamp().alias("found_at"))
+    failed.write.mode("append").parquet(failures_dir)
+
+
 def recognize_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word hypotheses of every WAV clip's whole, trimmed and windowed views.
 
-    The recogniser is the keyword classifier fitted on the training split; its
-    coefficients (classes x features) travel to the tasks with the function.
+    The recogniser is the keyword classifier fitted on the training split; the
+    small network travels to the tasks with the function.
     """
     model, rows, ids = _fit(spark, data_dir)
     rows.unpersist()
-    weights, intercepts = clf.coefficients(model)
     names = {r["label_id"]: r["label"] for r in ids.collect()}
-    labels = [names[i] for i in range(len(names))]
+    words_of = [names[i] for i in range(len(names))]
     clips = audio.decoded(_clips(spark, data_dir, CONDITION, any_case=True))
-    return rec.recognize_views(clips, rec.classifier_recognizer(weights, intercepts, labels))
+    return rec.recognize_views(clips, rec.classifier_recognizer(model.probabilities, words_of))
 
 
 def recognize_and_fuse(spark: SparkSession, data_dir: str) -> DataFrame:

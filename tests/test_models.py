@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from edgeloom.operators import convnet
 from edgeloom.operators import frontend as fe
 from edgeloom.operators import recognize as rec
 from edgeloom.operators.packets import wav_header
-from edgeloom.plans import models, training
+from edgeloom.plans import labels as label_plans
+from edgeloom.plans import models, packets, training
 
 TONES = {"up": 400.0, "go": 1000.0, "stop": 2500.0}
 
@@ -153,12 +155,97 @@ def test_every_wav_file_is_scored(spark, tone_corpus, tmp_path):
 def test_the_recogniser_hears_all_of_a_long_view():
     seen = []
 
-    class Weights:
-        def __matmul__(self, features):
-            seen.append(features)
-            return np.zeros(2)
+    def probabilities(spectrograms):
+        seen.extend(spectrograms)
+        return np.full((len(spectrograms), 2), 0.5)
 
     t = np.arange(19_200) / 16_000
-    recognize = rec.classifier_recognizer(Weights(), np.zeros(2), ["a", "b"])()
+    recognize = rec.classifier_recognizer(probabilities, ["a", "b"])()
     assert len(recognize(0.5 * np.sin(2 * np.pi * 700 * t * (1 + t)))) == 1
     assert len(seen) == 2
+
+
+def test_gradient_is_the_slope_of_the_loss():
+    rng = np.random.default_rng(3)
+    net = convnet.KeywordNet.random(3, 4, 1)
+    net = net.filled(net.flat() + rng.normal(0, 0.1, net.flat().size))
+    x = convnet.patches(rng.integers(-128, 127, (5, 99, 68)).astype(np.int8)).astype(np.float64)
+    targets = rng.dirichlet(np.ones(3), 5)
+    loss = lambda flat: -np.mean(np.sum(targets * np.log(net.filled(flat)._layers(x)[2]), axis=1))
+    slope, flat = net.gradient(x, targets), net.flat()
+    for i in rng.choice(flat.size, 40, replace=False):
+        step = np.zeros(flat.size)
+        step[i] = 1e-6
+        assert slope[i] == pytest.approx((loss(flat + step) - loss(flat - step)) / 2e-6, abs=1e-5)
+
+
+def _two_tones(first, second, rng):
+    t = np.arange(4000) / 16000
+    x = np.concatenate([np.sin(2 * np.pi * f * t) for f in (first, second)]) * 0.5 + 0.01 * rng.normal(size=8000)
+    pcm = (x * 32767).clip(-32768, 32767).astype("<i2").tobytes()
+    return wav_header(len(pcm)) + pcm
+
+
+def test_the_order_of_two_tones_is_heard(spark, scratch_dir):
+    # Made up for the test: two classes that differ only in which tone comes first.
+    rng = np.random.default_rng(1)
+    rows = [(f"/corpus/{label}/{label}_{i}.wav", _two_tones(*tones, rng)) for label, tones in (("rise", (500, 2500)), ("fall", (2500, 500))) for i in range(25)]
+    spark.createDataFrame(rows, "path string, content binary").write.parquet(f"{scratch_dir}/audio_files.parquet")
+    model = f"{scratch_dir}/model"
+    result = models.train_classifier(spark, scratch_dir, model).collect()
+    assert sum(r.n_correct for r in result) == sum(r.n_val for r in result) == 10
+    assert models.train_classifier(spark, scratch_dir).collect() == result
+    saved = convnet.load_network(spark, model)
+    assert saved.probabilities(np.zeros((1, 99, 68), np.int8)).shape == (1, 2)
+
+
+def test_several_partitions_train_one_network(spark):
+    rng = np.random.default_rng(2)
+    rows = []
+    for i in range(120):
+        spec = np.full((99, 68), -128, np.int8)
+        spec[50:70, 20 if i % 2 else 50] = 100
+        spec[70:90, 50 if i % 2 else 20] = 100
+        rows.append((f"{i:03}", bytearray(spec.tobytes()), [1.0 - i % 2, float(i % 2)]))
+    rng.shuffle(rows)
+    table = spark.createDataFrame(rows, "path string, spectrogram binary, target array<double>").repartition(3, "path")
+    net = convnet.fit_network(table, 2)
+    specs = np.stack([np.frombuffer(bytes(r[1]), np.int8).reshape(99, 68) for r in rows])
+    assert (net.probabilities(specs).argmax(axis=1) == [int(r[2][1]) for r in rows]).all()
+    assert np.array_equal(net.flat(), convnet.fit_network(table, 2).flat())
+
+
+def test_backtest_counts_every_clip(spark, tone_corpus, sf001):
+    folder = str(tone_corpus) + "/backtest"
+    spark.read.parquet(f"{tone_corpus}/audio_files.parquet").write.parquet(f"{folder}/audio_files.parquet")
+    for name in ("packets", "class_vocab"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    counts = models.backtest_classifier(spark, folder).collect()
+    assert {r.model_label for r in counts} <= set(TONES)
+    totals = {}
+    for r in counts:
+        totals[r.device_label] = totals.get(r.device_label, 0) + r.n
+    assert totals == {r.label: r["count"] for r in packets.capture_clips(spark, sf001).groupBy("label").count().collect()}
+
+
+def test_training_audio_of_corrected_labels(spark, scratch_dir, sf001):
+    for name in ("audio_files", "word_hypotheses"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    rows = {r.path: r for r in models.build_training_audio(spark, sf001).collect()}
+    assert rows == {r.path: r for r in models.build_training_audio(spark, scratch_dir).collect()}
+    renamed = {r.original_path: r.refined_label for r in label_plans.plan_relabels(spark, sf001).collect()}
+    assert any(path in renamed for path in rows)
+    assert all(rows[path].label == label for path, label in renamed.items() if path in rows)
+    assert all(len(r.waveform) == 64_000 for r in rows.values())
+    assert not any(any(r.waveform[:32_000]) for r in rows.values() if r.split == "val")
+    counts = {}
+    for r in rows.values():
+        counts[r.label] = counts.get(r.label, 0) + 1
+    assert min(counts.values()) >= 2
+
+    out, failures = f"{scratch_dir}/audio", f"{scratch_dir}/failures"
+    models.write_training_audio(spark, sf001, out, failures)
+    models.write_training_audio(spark, sf001, out, failures, split="val")
+    assert {r.path: r.split for r in spark.read.parquet(out).collect()} == {p: r.split for p, r in rows.items()}
+    silent = {p for p, r in rows.items() if not any(r.waveform)}
+    assert {r.path for r in spark.read.parquet(failures).collect()} <= silent
