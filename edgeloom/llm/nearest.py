@@ -16,8 +16,7 @@ from edgeloom.sources.tables import read_table
 SHARD_ROWS = 16_384
 QUERY_BLOCK = 1_024
 _LEAF = 512
-# Scores of up to 2^15 components within this limit are exact in 64 bits.
-_LIMIT = 1 << 23
+_LONG = 1 << 63
 
 
 @dataclass
@@ -45,8 +44,13 @@ def build_tree(ids: np.ndarray, points: np.ndarray) -> Node:
 def search_tree(tree: Node, query_id: int, query: np.ndarray, k: int, floor: int | None) -> list[tuple[int, int]]:
     """The best ``k`` of ``(score, -vec_id)`` in the tree that can still count when ``floor`` is the kth score elsewhere.
 
-    Boxes are visited by their highest possible score, until none can reach the kth score.
+    Boxes are visited by their highest possible score, until none can reach the kth score. If 64 bits may not hold all
+    scores, they are Python's integers; those that are no long in the end are left out.
     """
+    farthest = np.maximum(np.abs(tree.low.astype(float)), np.abs(tree.high.astype(float)))
+    wide = farthest @ np.abs(query.astype(float)) >= _LONG / 2
+    query = query.astype(object) if wide else query
+
     def bound(node: Node) -> int:
         return int(np.maximum(query * node.low, query * node.high).sum())
 
@@ -64,14 +68,17 @@ def search_tree(tree: Node, query_id: int, query: np.ndarray, k: int, floor: int
                 heapq.heappush(open_boxes, (-bound(child), count, child))
                 count += 1
             continue
-        scores = node.points @ query
+        scores, ids = node.points @ query, node.ids
+        if wide:
+            held = (np.abs(scores) < _LONG).astype(bool)
+            scores, ids = scores[held].astype(np.int64), ids[held]
         if least is not None:
             near = np.flatnonzero(scores >= least)
         else:
             near = np.arange(len(scores))
-        near = near[node.ids[near] != query_id]
-        near = near[np.lexsort((node.ids[near], -scores[near]))[:k]]
-        best = sorted(best + [(int(scores[i]), -int(node.ids[i])) for i in near], reverse=True)[:k]
+        near = near[ids[near] != query_id]
+        near = near[np.lexsort((ids[near], -scores[near]))[:k]]
+        best = sorted(best + [(int(scores[i]), -int(ids[i])) for i in near], reverse=True)[:k]
     return best
 
 
@@ -127,9 +134,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
 def integer_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id, vector`` with each component x as floor(256 * x).
 
-    Vectors that are null, or hold a null, non-finite or absurdly large (2^15 and more) component, are left out.
+    Vectors that are null, or hold a null or non-finite component or one that no long can hold, are left out.
     """
-    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < _LIMIT / 256))
+    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < _LONG / 256))
     return (embeddings.where(F.coalesce(sound, F.lit(False)))
             .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")))
 
