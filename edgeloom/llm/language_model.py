@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.llm.runs import parts
 from edgeloom.llm.stages import stored
 from edgeloom.llm.words import word_list
 from edgeloom.sources.tables import read_table
@@ -89,11 +90,12 @@ def word_blocks(docs: DataFrame, block_words: int) -> DataFrame:
                                               ["block", "doc_ids", "lengths", "hashes", "codes"])
 
         for batch in batches:
-            waiting.append(batch)
-            n_waiting += len(batch.column("words").flatten())
-            if n_waiting >= block_words:
-                yield block()
-                waiting, n_waiting = [], 0
+            for some in parts(batch, batch.column("words").value_lengths().to_numpy(), block_words):
+                waiting.append(some)
+                n_waiting += len(some.column("words").flatten())
+                if n_waiting >= block_words:
+                    yield block()
+                    waiting, n_waiting = [], 0
         if waiting:
             yield block()
 
@@ -115,18 +117,18 @@ def counts_elsewhere(blocks: DataFrame, n: int, buckets: int) -> DataFrame:
                 keys, counts = np.unique(Block(row).grams(n), return_counts=True)
                 bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
                 cuts = _heads(bucket)
-                parts = [(int(bucket[a]), row["block"], packed(keys[a:b]), packed(counts[a:b])) for a, b in zip(cuts, cuts[1:])]
-                if parts:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*parts)], ["bucket", "block", "grams", "counts"])
+                sent = [(int(bucket[a]), row["block"], packed(keys[a:b]), packed(counts[a:b])) for a, b in zip(cuts, cuts[1:])]
+                if sent:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*sent)], ["bucket", "block", "grams", "counts"])
 
     def count(rows: pa.Table) -> pa.Table:
-        parts = [unpacked(data, np.uint64) for data in rows.column("grams").to_pylist()]
-        keys, counts = np.concatenate(parts), np.concatenate([unpacked(data, np.int64) for data in rows.column("counts").to_pylist()])
+        runs = [unpacked(data, np.uint64) for data in rows.column("grams").to_pylist()]
+        keys, counts = np.concatenate(runs), np.concatenate([unpacked(data, np.int64) for data in rows.column("counts").to_pylist()])
         order = np.argsort(keys, kind="stable")
         heads = _heads(keys[order])
         elsewhere = np.empty(len(keys), np.int64)
         elsewhere[order] = np.repeat(np.add.reduceat(counts[order], heads[:-1]), np.diff(heads))
-        cuts = np.cumsum([len(part) for part in parts])[:-1]
+        cuts = np.cumsum([len(run) for run in runs])[:-1]
         return pa.table({"block": rows.column("block"), "n": pa.array([n] * len(rows), pa.int32()), "bucket": rows.column("bucket"),
                          "elsewhere": pa.array([packed(part) for part in np.split(elsewhere - counts, cuts)], pa.binary())})
 
@@ -179,11 +181,11 @@ def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4, block
         counts = counts.union(more)
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        parts: dict[int, list[np.ndarray]] = {n: [np.zeros(0, np.int64)] for n in range(1, order + 1)}
+        found: dict[int, list[np.ndarray]] = {n: [np.zeros(0, np.int64)] for n in range(1, order + 1)}
         for row in counts.sort_by("bucket").to_pylist():
-            parts[row["n"]].append(unpacked(row["elsewhere"], np.int64))
+            found[row["n"]].append(unpacked(row["elsewhere"], np.int64))
         documents = Block(block.to_pylist()[0])
-        scores = block_scores(documents, {n: np.concatenate(p) for n, p in parts.items()}, total, backoff)
+        scores = block_scores(documents, {n: np.concatenate(p) for n, p in found.items()}, total, backoff)
         return pa.table({"doc_id": block.column("doc_ids").combine_chunks().flatten(), "n_words": documents.lengths, "log_score": scores})
 
     kind = docs.schema["doc_id"].dataType.simpleString()

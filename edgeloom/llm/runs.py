@@ -22,8 +22,13 @@ def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - lengths]
 
 
-def bounded(batch: pa.RecordBatch, column: str, n_bytes: int) -> Iterator[pa.RecordBatch]:
-    """``batch`` in parts that hold about ``n_bytes`` of text or binary ``column``, or one row."""
-    share = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(), dtype=np.int64) // n_bytes
+def parts(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts whose rows have about ``most`` as the sum of their sizes, or one row."""
+    share = np.cumsum(sizes, dtype=np.int64) // most
     cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), batch.num_rows]
     return (batch.slice(begin, end - begin) for begin, end in zip(cuts, cuts[1:]))
+
+
+def bounded(batch: pa.RecordBatch, column: str, n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts that hold about ``n_bytes`` of text or binary ``column``, or one row."""
+    return parts(batch, pc.binary_length(batch.column(column)).to_numpy(), n_bytes)
