@@ -26,9 +26,9 @@ from edgeloom.sources.tables import read_table
 _SPACE = "[\\s\\p{Z}\\x0b\\x1c-\\x1f\\x85]"
 # Pieces that are encoded as one text, and bytes of text that are encoded at a time.
 _JOINED = 50
-_BYTES = 1 << 23
+_BYTES = 1 << 22
 # Pieces whose ids are kept, at about 200 bytes each.
-_KNOWN = 1_000_000
+_KNOWN = 400_000
 SEQUENCE = 2048
 _BATCH = 64
 
