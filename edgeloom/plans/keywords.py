@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.operators import drift, replay
 from edgeloom.operators import scores as ops
 from edgeloom.sources.tables import read_table
 
@@ -48,6 +49,17 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.score_quantiles(ops.accept_scores(scores, vocab), vocab)
 
 
+def score_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, class and day, how far the scores are distributed from those of all earlier days."""
+    scores, vocab = _inputs(spark, data_dir)
+    return drift.score_drift(ops.accept_scores(scores, vocab), vocab)
+
+
+def compare_detector_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per detector setting and keyword, the detections it would add to and lose from today's."""
+    return replay.compare_settings(*_inputs(spark, data_dir))
+
+
 def write_detections(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write the detection table and the rejected score rows (with reasons) as Parquet."""
     scores, vocab = _inputs(spark, data_dir)
