@@ -20,6 +20,8 @@ _REACH = WIDTH - _GRAM
 _BASE = 0x9E3779B97F4A7C15
 # Suffixes sorted at a time in a task: 40 MB of them and of the bytes before them.
 _RUN = 500_000
+# Suffixes that one bucket merges on average, in a corpus with more of them than the shuffle partitions hold.
+_BUCKET = 2_000_000
 
 
 def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -65,7 +67,8 @@ def _text_bytes(text: str | None) -> np.ndarray:
 
 def _document_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "grams": [np.unique(anchors(_text_bytes(t))[1]) for t in batch["text"]]})
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"],
+                            "grams": [np.unique(anchors(_text_bytes(t))[1]) for t in batch["text"]]})
 
 
 def _sides(data: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -82,42 +85,43 @@ def _sorted_runs(buckets: int):
     Where an earlier document of the same run has the same bytes on both sides, the case is decided here, and of a
     document's equal suffixes only one is sent with all their places. Each bucket gets a front-coded run of what is left.
     """
-    def one_run(texts: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    def one_run(texts: list[tuple[tuple[int, int], np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
         texts.sort(key=lambda t: t[0])
         rows = np.concatenate([t[1] for t in texts])
-        docs = np.repeat([d for d, *_ in texts], [len(t[2]) for t in texts])
+        docs = np.repeat(np.array([d for d, *_ in texts], dtype=np.int64), [len(t[2]) for t in texts], axis=0)
         places, grams = (np.concatenate([t[i] for t in texts]) for i in (2, 3))
         order = np.argsort(rows.view(f"S{rows.shape[1]}").ravel(), kind="stable")
         rows, docs, places, grams = rows[order], docs[order], places[order], grams[order]
         new = np.ones(len(rows), dtype=bool)
         new[1:] = (rows[1:] != rows[:-1]).any(axis=1)
-        later = docs > docs[np.flatnonzero(new)][np.cumsum(new) - 1]  # documents are in order within equal rows
+        later = docs[:, 0] > docs[np.flatnonzero(new), 0][np.cumsum(new) - 1]  # documents are in order within equal rows
         if later.any():
             before, after = rows[later, -2:].T.astype(np.int64)
-            found = pd.DataFrame({"doc_id": docs[later], "first": places[later] - before,
+            found = pd.DataFrame({"doc_id": docs[later, 0], "text_hash": docs[later, 1], "first": places[later] - before,
                                   "last": places[later] - np.maximum(WIDTH - after, 0)})
             found = found[found["first"] <= found["last"]]
             yield found.assign(bucket=np.arange(len(found)) % buckets, run=None)
         rows, docs, places, grams, new = rows[~later], docs[~later], places[~later], grams[~later], new[~later]
+        new[1:] |= docs[1:, 1] != docs[:-1, 1]  # other texts with the same id keep their own places
         bucket = (grams.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
         for b in np.unique(bucket):
             mine = np.flatnonzero(bucket == b)
             one = mine[new[mine]]
             counts = np.diff(np.append(np.flatnonzero(new[mine]), len(mine)))
             run = Run.of(rows[one, :WIDTH], rows[one, WIDTH:-2], rows[one, -2:], docs[one], counts, places[mine])
-            yield pd.DataFrame({"bucket": [b], "run": [run.pack()]})
+            yield pd.DataFrame({"bucket": [b], "run": [run.pack()], "doc_id": 0, "text_hash": 0, "first": 0, "last": 0})
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts, n = [], 0
         for batch in batches:
-            for doc_id, text, common in zip(batch["doc_id"], batch["text"], batch["grams"]):
+            for doc_id, text_hash, text, common in zip(batch["doc_id"], batch["text_hash"], batch["text"], batch["grams"]):
                 data = _text_bytes(text)
                 places, grams = anchors(data)
                 shared = np.isin(grams, common)
                 places, grams = places[shared], grams[shared]
                 for begin in range(0, len(places), _RUN):  # a very long text may fill several runs
                     part = slice(begin, begin + _RUN)
-                    texts.append((doc_id, _sides(data, places[part]), places[part], grams[part]))
+                    texts.append(((doc_id, text_hash), _sides(data, places[part]), places[part], grams[part]))
                     n += len(texts[-1][2])
                     if n >= _RUN:
                         yield from one_run(texts)
@@ -125,45 +129,48 @@ def _sorted_runs(buckets: int):
         if texts:
             yield from one_run(texts)
 
-    def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in build(batches):
-            frame = frame.reindex(columns=["bucket", "run", "doc_id", "first", "last"])
-            yield frame.astype({name: "Int64" for name in ("doc_id", "first", "last")})
-
-    return aligned
+    return build
 
 
 def _merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     runs = rows["run"].notna()
     docs, first, last = repeated_places([Run.unpack(r) for r in rows.loc[runs, "run"]], WIDTH, _REACH)
-    return pd.concat([pd.DataFrame({"doc_id": docs, "first": first, "last": last}),
-                      rows.loc[~runs, ["doc_id", "first", "last"]].astype("int64")])
+    return pd.concat([pd.DataFrame({"doc_id": docs[:, 0], "text_hash": docs[:, 1], "first": first, "last": last}),
+                      rows.loc[~runs, ["doc_id", "text_hash", "first", "last"]]])
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, text_hash``: the hash tells texts apart whose rows repeat a doc_id."""
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
 
 
 def repeated_intervals(docs: DataFrame) -> DataFrame:
-    """``doc_id, first, last``: from the first to the last start of 50-byte strings that also start in a document with a smaller doc_id.
+    """``doc_id, text_hash, first, last``: from the first to the last start of 50-byte strings that also start in a document with a smaller doc_id.
 
     The strings from ``first`` to ``last`` overlap, and every byte from the first to the end of the last is repeated.
     Of equal texts only the first takes part; the others are repeated as a whole. Every 50-byte string has an anchor, a gram
     chosen by its content, so equal strings meet at equal anchors. Grams that only one document has are left out.
     At the others, the suffixes are sorted in runs, the front-coded runs are exchanged by gram, and each bucket is merged.
     """
-    known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    firsts = stored(known.groupBy(F.sha2(F.coalesce("text", F.lit("")), 256)).agg(F.min("doc_id").alias("doc_id"))
-                    .select("doc_id").distinct(), "first_texts")
-    copies = (known.where(F.octet_length("text") >= WIDTH).select("doc_id", (F.octet_length("text") - WIDTH).cast("long").alias("last"))
-              .join(firsts, "doc_id", "left_anti").select("doc_id", F.lit(0).cast("long").alias("first"), "last"))
-    by_doc = stored(known.mapInPandas(_document_grams, "doc_id long, grams array<long>").join(firsts, "doc_id", "left_semi"), "document_grams")
-    grams = by_doc.select("doc_id", F.explode("grams").alias("gram"))
+    one = ["doc_id", "text_hash"]
+    known = _texts(docs).where(F.col("doc_id").isNotNull())
+    firsts = stored(known.groupBy(F.sha2(F.coalesce("text", F.lit("")), 256), "text_hash").agg(F.min("doc_id").alias("doc_id")).select(one),
+                    "first_texts")
+    copies = (known.where(F.octet_length("text") >= WIDTH).select(*one, (F.octet_length("text") - WIDTH).cast("long").alias("last"))
+              .join(firsts, one, "left_anti").select(*one, F.lit(0).cast("long").alias("first"), "last"))
+    by_doc = stored(known.mapInPandas(_document_grams, "doc_id long, text_hash long, grams array<long>").join(firsts, one, "left_semi"),
+                    "document_grams")
+    grams = by_doc.select(*one, F.explode("grams").alias("gram"))
     # A document lists a gram once, so a gram listed twice has two documents.
-    common = stored(grams.groupBy("gram").count().where("count > 1").select("gram"), "common_grams")
-    of_doc = stored(grams.join(common, "gram").groupBy("doc_id").agg(F.collect_list("gram").alias("grams")), "repeated_grams")
+    common = stored(grams.groupBy("gram").count().where("count > 1"), "common_grams")
+    of_doc = stored(grams.join(common.select("gram"), "gram").groupBy(one).agg(F.collect_list("gram").alias("grams")), "repeated_grams")
+    suffixes = common.agg(F.sum("count")).first()[0] or 0
     discard(by_doc)
     discard(common)
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = known.join(of_doc, "doc_id").mapInPandas(_sorted_runs(buckets), "bucket long, run binary, doc_id long, first long, last long")
-    found = runs.groupBy("bucket").applyInPandas(_merge_bucket, "doc_id long, first long, last long")
-    found = stored(found.union(copies), "repeated_intervals")
+    buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), suffixes // _BUCKET)
+    places = "doc_id long, text_hash long, first long, last long"
+    runs = known.join(of_doc, one).mapInPandas(_sorted_runs(buckets), f"bucket long, run binary, {places}")
+    found = stored(runs.groupBy("bucket").applyInPandas(_merge_bucket, places).union(copies), "repeated_intervals")
     discard(of_doc)
     discard(firsts)
     return found
@@ -193,10 +200,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Removed is every byte of a 50-byte string that also starts in a document with a smaller doc_id; ``kept`` has the other
     bytes, which may cut a character in two. A null text is empty. A row without doc_id is kept whole and is nobody's
-    earlier document. Rows that repeat a doc_id lose the same places.
+    earlier document. Rows that repeat a doc_id are compared with smaller ids only, each by its own text.
     """
-    found = repeated_intervals(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("found"))
-    return (docs.select(F.col("doc_id").cast("long"), "text").join(found, "doc_id", "left").select("doc_id", "text", "found")
+    one = ["doc_id", "text_hash"]
+    found = repeated_intervals(docs).groupBy(one).agg(F.collect_list(F.struct("first", "last")).alias("found"))
+    return (_texts(docs).join(found, one, "left").select("doc_id", "text", "found")
             .mapInPandas(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
 
 

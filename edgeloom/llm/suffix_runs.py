@@ -22,7 +22,8 @@ class Run:
     """Suffixes in order, each as the length of the prefix it shares with the one before and the rest of it.
 
     ``lefts`` has the bytes before each suffix, the nearest first. ``spans`` has how many bytes before and from the start
-    of a suffix are text and not padding. A suffix may stand at several places of its document: ``counts`` says at how many.
+    of a suffix are text and not padding. ``docs`` has two numbers for each suffix, the
+    document's id and a hash of its text. A suffix may stand at several places of its document: ``counts`` says at how many.
     """
 
     shared: bytes
@@ -123,18 +124,19 @@ def repeated_places(runs: list[Run], width: int, reach: int) -> tuple[np.ndarray
     """``docs, firsts, lasts``: the first and last start of a repeated string around each place of a suffix.
 
     Repeated is a string of ``width`` bytes that starts up to ``reach`` bytes before the suffix and also stands in
-    a document with a smaller id. Such strings are equal if the bytes before and from the suffix on are.
+    a document with a smaller id. ``docs`` has each document's id and text hash. Such strings are equal if the bytes before and from the suffix on are.
     """
     order = np.fromiter((x for triple in merge_runs(runs, width) for x in triple), np.int64).reshape(-1, 3)
     if not len(order):
-        return (np.empty(0, np.int64),) * 3
+        return np.empty((0, 2), np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def joined(name: str, dtype: str) -> np.ndarray:
         return np.concatenate([np.frombuffer(getattr(r, name), dtype) for r in runs])
 
     begins = np.cumsum([0] + [len(r.shared) for r in runs])
     flat = begins[order[:, 1]] + order[:, 2]
-    docs, counts = joined("docs", "<i8")[flat], joined("counts", "<i4")
+    texts, counts = joined("docs", "<i8").reshape(-1, 2)[flat], joined("counts", "<i4")
+    docs = texts[:, 0]
     before, after = joined("spans", "u1").reshape(-1, 2)[flat].T.astype(np.int64)
     lefts = joined("lefts", "u1").reshape(-1, reach)[flat]
     by_left = np.argsort(lefts.view(f"S{reach}").ravel(), kind="stable")
@@ -158,4 +160,4 @@ def repeated_places(runs: list[Run], width: int, reach: int) -> tuple[np.ndarray
     times = counts[chosen]
     within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
     places = joined("places", "<i4")[np.repeat(ends[chosen] - times, times) + within].astype(np.int64)
-    return np.repeat(docs[hit], times), places - np.repeat(most[hit], times), places - np.repeat(least[hit], times)
+    return np.repeat(texts[hit], times, axis=0), places - np.repeat(most[hit], times), places - np.repeat(least[hit], times)

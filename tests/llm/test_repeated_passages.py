@@ -31,6 +31,8 @@ def test_removed_bytes_equal_a_lookup_of_all_strings(spark, rng, monkeypatch):
         near[rng.randrange(300)] = "edit"
         texts.append(" ".join(near))
     rows = [(i * 7 % 101, t) for i, t in enumerate(texts)]
+    # Other texts under ids that are taken: a passage of smaller ids, a text of its own, a copy of the id's own passage.
+    rows += [(100, prose(rng, 90)), (100, prose(rng, 20) + passage), (100, prose(rng, 90)), (0, prose(rng, 70)), (21, passage + "!")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
     want = brute(rows)
