@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.operators import words as ops
+from edgeloom.sources.snapshots import latest_snapshot, write_snapshot
 from edgeloom.sources.tables import read_table
 
 # Reference SQL (DuckDB, raw tables as views).  TOKEN is the canonical keyword of ``word``.
@@ -243,19 +245,21 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_refinement(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """The whole refinement run: write the plan, copy blobs to their new paths, write the catalog.
 
-    Blobs are copied into ``out_dir/blobs`` under each plan row's new path;
-    the corrected catalog is written as a new snapshot, never over the old one.
+    Blobs are copied into ``out_dir/blobs`` under each plan row's new path. The corrected catalog becomes the next snapshot
+    of ``out_dir/catalog``, so readers see the old catalog or the new one. Of two runs at once, the later to finish is refused
+    with ``SnapshotTaken``.
     """
     from edgeloom.plans.packets import write_files
+    catalog_dir, plan_dir = os.path.join(out_dir, "catalog"), os.path.join(out_dir, "relabel_plan", uuid.uuid4().hex)
+    before = latest_snapshot(spark, catalog_dir)
     files = read_table(spark, data_dir, "audio_files")
     plan = plan_relabels(spark, data_dir)
-    plan.write.mode("overwrite").parquet(os.path.join(out_dir, "relabel_plan"))
-    stored = spark.read.parquet(os.path.join(out_dir, "relabel_plan"))
+    plan.write.parquet(plan_dir)
+    stored = spark.read.parquet(plan_dir)
     blobs = stored.join(files.select(F.col("path").alias("original_path"), "content"),
                         "original_path").select(
         F.regexp_replace("new_path", "^/+", "").alias("name"), "content")
     write_files(blobs, "name", "content", os.path.join(out_dir, "blobs"))
     catalog = read_table(spark, data_dir, "file_catalog")
-    ops.apply_relabels(catalog, stored).select(*ops.CATALOG_COLUMNS).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "catalog"))
-    return {"plan": os.path.join(out_dir, "relabel_plan"), "catalog": os.path.join(out_dir, "catalog")}
+    fixed = ops.apply_relabels(catalog, stored).select(*ops.CATALOG_COLUMNS)
+    return {"plan": plan_dir, "catalog": write_snapshot(fixed, catalog_dir, before)}
