@@ -74,10 +74,10 @@ def _feature_batches(augment_train: bool):
     return run
 
 
-def _seeded(files: DataFrame, seed: int) -> DataFrame:
+def _seeded(files: DataFrame, seed: int, seed_by: str = "path") -> DataFrame:
     return files.select("path", "label", "label_id", "split", "content",
-                        F.xxhash64(F.lit(seed), F.lit("prepare"), F.col("path")).alias("clip_seed"),
-                        F.xxhash64(F.lit(seed), F.lit("augment"), F.col("path")).alias("aug_seed"))
+                        F.xxhash64(F.lit(seed), F.lit("prepare"), F.col(seed_by)).alias("clip_seed"),
+                        F.xxhash64(F.lit(seed), F.lit("augment"), F.col(seed_by)).alias("aug_seed"))
 
 
 def clip_waveforms(files: DataFrame, augment_train: bool = False, seed: int = SEED) -> DataFrame:
@@ -88,15 +88,15 @@ def clip_waveforms(files: DataFrame, augment_train: bool = False, seed: int = SE
     return _seeded(files, seed).mapInPandas(_waveform_batches(augment_train), WAVEFORM_SCHEMA)
 
 
-def clip_features(files: DataFrame, augment_train: bool = False, seed: int = SEED) -> DataFrame:
+def clip_features(files: DataFrame, augment_train: bool = False, seed: int = SEED, seed_by: str = "path") -> DataFrame:
     """Spectrogram of every clip; zeros when a clip does not decode.
 
     ``files`` carries path, content, label, label_id and split.  Decoding,
     resampling to 16 kHz, preparation, augmentation (training rows, seeded per
-    path) and the front end run in one Arrow-batched pass where the files are,
-    so audio bytes are never shuffled.
+    path or another column) and the front end run in one Arrow-batched pass where
+    the files are, so audio bytes are never shuffled.
     """
-    return _seeded(files, seed).mapInPandas(_feature_batches(augment_train), FEATURE_SCHEMA)
+    return _seeded(files, seed, seed_by).mapInPandas(_feature_batches(augment_train), FEATURE_SCHEMA)
 
 
 # Rows per partition of a cached training table (a spectrogram of 7 KB each: about 70 MB).

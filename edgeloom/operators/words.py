@@ -155,18 +155,25 @@ def refine_labels(words: DataFrame, on_min: float = REFINE_ON, off_min: float =
                       token.alias("best_guess"), F.coalesce(c, F.lit(0.0)).alias("conf"))
 
 
+def is_unlabeled(path: Column) -> Column:
+    """WAV files whose names start with 'unknown' in any case."""
+    name = F.lower(file_name(path))
+    return name.startswith("unknown") & name.endswith(".wav")
+
+
 def select_unlabeled(files: DataFrame) -> DataFrame:
     """WAV files waiting for a label: names starting with 'unknown' in any case."""
-    name = file_name(F.col("path"))
-    return (files.select("path", name.alias("file_name"))
-            .filter(F.lower("file_name").startswith("unknown")
-                    & F.lower("file_name").endswith(".wav")))
+    return files.filter(is_unlabeled(F.col("path"))).select("path", file_name(F.col("path")).alias("file_name"))
 
 
 def plan_relabels(unlabeled: DataFrame, refined: DataFrame) -> DataFrame:
     """Old-to-new name and path of every unknown clip that refinement labelled on or off."""
-    hit = unlabeled.join(refined.withColumnRenamed("clip_path", "path"), "path")
-    hit = hit.filter(F.col("label").isin("on", "off"))
+    return plan_renames(unlabeled, refined.withColumnRenamed("clip_path", "path").filter(F.col("label").isin("on", "off")))
+
+
+def plan_renames(unlabeled: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Old-to-new name and path of every unknown clip with a label in ``labelled`` (``path, label``)."""
+    hit = unlabeled.join(labelled.filter(F.col("label").isNotNull()), "path")
     new_name = F.concat(F.col("label"), F.substring(F.col("file_name"), 8, 1 << 30))
     return hit.select(
         F.col("path").alias("original_path"), F.col("file_name").alias("original_name"),

@@ -242,19 +242,18 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.label_agreement(catalog, ops.refine_labels(_words(spark, data_dir)))
 
 
-def run_refinement(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+def run_refinement(spark: SparkSession, data_dir: str, out_dir: str, plan: DataFrame | None = None) -> dict:
     """The whole refinement run: write the plan, copy blobs to their new paths, write the catalog.
 
     Blobs are copied into ``out_dir/blobs`` under each plan row's new path. The corrected catalog becomes the next snapshot
     of ``out_dir/catalog``, so readers see the old catalog or the new one. Of two runs at once, the later to finish is refused
-    with ``SnapshotTaken``.
+    with ``SnapshotTaken``. The plan is that of :func:`plan_relabels` unless another is given.
     """
     from edgeloom.plans.packets import write_files
     catalog_dir, plan_dir = os.path.join(out_dir, "catalog"), os.path.join(out_dir, "relabel_plan", uuid.uuid4().hex)
     before = latest_snapshot(spark, catalog_dir)
     files = read_table(spark, data_dir, "audio_files")
-    plan = plan_relabels(spark, data_dir)
-    plan.write.parquet(plan_dir)
+    (plan_relabels(spark, data_dir) if plan is None else plan).write.parquet(plan_dir)
     stored = spark.read.parquet(plan_dir)
     blobs = stored.join(files.select(F.col("path").alias("original_path"), "content"),
                         "original_path").select(

@@ -8,6 +8,7 @@ shared checkpoint folder.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,6 +165,52 @@ def backtest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _release(counts.select(F.col("label").alias("device_label"), F.col("predicted").alias("model_label"), "n"), rows)
 
 
+def _sounds(files: DataFrame) -> DataFrame:
+    """``path, content, sound, decodes``: files with equal samples and rate have the same ``sound``."""
+    clips = audio.apply_steps(files.withColumn("file", F.col("content")), [audio.step_decode], keep=(("path", "string"), ("file", "binary")))
+    return clips.select("path", F.col("file").alias("content"), F.sha2(F.concat(F.col("sample_rate").cast("string"), F.lit(" "), "pcm"), 256).alias("sound"),
+                        F.col("error").isNull().alias("decodes"))
+
+
+def label_unknown_clips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most probable class of every clip still named unknown, by a network fitted to all clips that have a label.
+
+    It knows the classes with at least two clips that decode. Clips that don't decode get no label and confidence 0, and so
+    do all clips if there is no class. Clips that sound the same get the same label and confidence.
+    """
+    files = read_table(spark, data_dir, "audio_files").select("path", "content")
+    path, no_id = F.col("path"), F.lit(None).cast("int").alias("label_id")
+    labelled = _sounds(files.filter(train_ops.is_manifest_file(path) & ~words.is_unlabeled(path))).filter("decodes")
+    ensure_shared_dir(spark)
+    examples = clf.clip_features(labelled.select("path", "content", train_ops.manifest_label(path).alias("label"), no_id, F.lit("train").alias("split")),
+                                 augment_train=True).drop("label_id").checkpoint()
+    ids = train_ops.encode_labels(train_ops.class_counts(examples)).select("label", "label_id")
+    n_classes = ids.count()
+    unknown = files.filter(words.is_unlabeled(path))
+    if not n_classes:
+        return unknown.select("path", F.lit(None).cast("string").alias("label"), F.lit(0.0).alias("conf"))
+    rows = clf.cached_training_table(examples.join(ids, "label"))
+    net = convnet.fit_network(rows.withColumn("target", clf.hard_target(n_classes)), n_classes)
+    heard = clf.clip_features(_sounds(unknown).select("path", "content", "sound", F.lit(None).cast("string").alias("label"), no_id,
+                                                      F.when(F.col("decodes"), "unknown").alias("split")), seed_by="sound")
+    named = clf.predictions(net, heard).drop("label", "label_id").join(ids.withColumnRenamed("label_id", "predicted_id"), "predicted_id")
+    decodes = F.col("split").isNotNull()
+    # Sums of floats differ in their last digits with the batch that a clip is in.
+    conf = F.when(decodes, F.round(F.array_max("probs"), 6)).otherwise(0.0)
+    return _release(named.select("path", F.when(decodes, F.col("label")).alias("label"), conf.alias("conf")), rows)
+
+
+def write_sound_labels(spark: SparkSession, data_dir: str, out_dir: str, rename: bool = False) -> dict:
+    """Write the plan that names unknown clips by their sound; with ``rename``, also copy the files and correct the catalog."""
+    files = read_table(spark, data_dir, "audio_files")
+    plan = words.plan_renames(words.select_unlabeled(files), label_unknown_clips(spark, data_dir))
+    if rename:
+        return labels.run_refinement(spark, data_dir, out_dir, plan)
+    plan_dir = os.path.join(out_dir, "relabel_plan", uuid.uuid4().hex)
+    plan.write.parquet(plan_dir)
+    return {"plan": plan_dir}
+
+
 def _training_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared audio of every file whose class, by its corrected label, is kept; training clips are augmented."""
     files = read_table(spark, data_dir, "audio_files")

@@ -249,3 +249,29 @@ def test_training_audio_of_corrected_labels(spark, scratch_dir, sf001):
     assert {r.path: r.split for r in spark.read.parquet(out).collect()} == {p: r.split for p, r in rows.items()}
     silent = {p for p, r in rows.items() if not any(r.waveform)}
     assert {r.path for r in spark.read.parquet(failures).collect()} <= silent
+
+
+def test_unknown_clips_get_the_label_they_sound_like(spark, scratch_dir, sf001):
+    # Made up for the test: two classes that differ only in which tone comes first.
+    rng = np.random.default_rng(3)
+    tones = {"rise": (500, 2500), "fall": (2500, 500)}
+    rows = [(f"/in/{label}_{i}.wav", _two_tones(*tones[label], rng)) for label in tones for i in range(50)]
+    rows += [(f"/in/unknown_{label}{i}.wav", _two_tones(*tones[label], rng)) for label in tones for i in range(10)]
+    same = _two_tones(500, 2500, rng)
+    rows += [("/in/UNKNOWN_a.WAV", same), ("/in/unknown_b.wav", same + b"LIST\x04\0\0\0abcd"), ("/in/unknown_c.wav", b"RIFF"), ("/in/rare_1.wav", same)]
+    files = spark.createDataFrame(rows, "path string, content binary")
+    files.write.parquet(f"{scratch_dir}/audio_files.parquet")
+    got = {r.path: (r.label, r.conf) for r in models.label_unknown_clips(spark, scratch_dir).collect()}
+    assert len(got) == 23 and got["/in/unknown_c.wav"] == (None, 0.0)
+    assert got["/in/UNKNOWN_a.WAV"] == got["/in/unknown_b.wav"]
+    assert sum(got[f"/in/unknown_{label}{i}.wav"][0] == label for label in tones for i in range(10)) >= 18
+
+    spark.read.parquet(f"{sf001}/file_catalog.parquet").write.parquet(f"{scratch_dir}/file_catalog.parquet")
+    assert list(models.write_sound_labels(spark, scratch_dir, f"{scratch_dir}/dry")) == ["plan"]
+    out = models.write_sound_labels(spark, scratch_dir, f"{scratch_dir}/out", rename=True)
+    plan = {r.original_path: r.new_path for r in spark.read.parquet(out["plan"]).collect()}
+    assert plan == {path: "/in/" + label + path[len("/in/unknown"):] for path, (label, _) in got.items() if label}
+    assert len(os.listdir(f"{scratch_dir}/out/blobs/in")) == 22
+
+    files.orderBy(F.rand(1)).repartition(3).filter("path NOT LIKE '%rise%' AND path NOT LIKE '%fall%'").write.parquet(f"{scratch_dir}/few/audio_files.parquet")
+    assert {tuple(r)[1:] for r in models.label_unknown_clips(spark, f"{scratch_dir}/few").collect()} == {(None, 0.0)}
