@@ -1,3 +1,5 @@
+import pandas as pd
+
 from edgeloom.operators import pretrigger
 
 
@@ -11,3 +13,10 @@ def test_a_detection_without_audio_in_its_window_stays_one_row(spark):
     assert sorted((r.t_ms, r.n_known, r.abs_mean) for r in audio.collect()) == [(3000, 0, 0), (5000, 8000, 500), (9000, 0, 0)]
     kept = pretrigger.gate_silence(detections, audio).collect()
     assert sorted(r.t_ms for r in kept) == [5000, 9000]  # the silent one of a target class stays
+
+
+def test_audio_of_many_detections_comes_in_small_frames():
+    detections = pd.DataFrame({"device_id": "d", "boot_id": 1, "t_ms": range(1000, 2000), "chunks": None})
+    frames = list(pretrigger._assemble_batches(16_000)(iter([detections])))
+    assert max(len(frame) for frame in frames) <= 256
+    assert pd.concat(frames)["t_ms"].tolist() == list(range(1000, 2000))
