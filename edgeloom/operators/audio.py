@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.functions.frames import small_frames
+
 TARGET_RATE = 16_000
 TARGET_DBFS = -20.0
 # Span-mode trimming as used before recognition: 20 ms frames, energy 0.0004, 120 ms padding.
@@ -200,9 +202,13 @@ def _schema(steps: Sequence[Step], keep: Sequence[tuple[str, str]]) -> str:
     return ", ".join(fields)
 
 
+# Clips processed at a time, so that the samples of a few are held, not those of a whole batch.
+CLIPS_PER_FRAME = 64
+
+
 def _runner(steps: Sequence[Step], out_cols: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in small_frames(batches, CLIPS_PER_FRAME):
             out = []
             for row in pdf.to_dict("records"):
                 if "pcm" in row:

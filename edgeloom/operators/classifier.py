@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.functions.frames import small_frames
 from edgeloom.operators import audio
 from edgeloom.operators import frontend as fe
 from edgeloom.operators.convnet import KeywordNet, class_probabilities
@@ -48,7 +49,7 @@ def _prepared(row: dict, augment_train: bool) -> tuple[np.ndarray | None, dict]:
 
 def _waveform_batches(augment_train: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in small_frames(batches, audio.CLIPS_PER_FRAME):
             rows = []
             for r in pdf.to_dict("records"):
                 x, draws = _prepared(r, augment_train)
@@ -61,7 +62,7 @@ def _waveform_batches(augment_train: bool):
 
 def _feature_batches(augment_train: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in small_frames(batches, audio.CLIPS_PER_FRAME):
             rows = []
             for r in pdf.to_dict("records"):
                 x, draws = _prepared(r, augment_train)

@@ -22,6 +22,8 @@ from edgeloom.operators import frontend as fe
 BANDS, KERNEL, STRIDE, SEGMENTS = fe.N_CHANNELS // 4, 6, 3, 8
 BATCH = 32
 GROUPS = 32
+# Clips scored at a time: what the filters see is several times larger than a spectrogram.
+SCORED = 256
 
 
 def patches(spectrograms: np.ndarray) -> np.ndarray:
@@ -65,7 +67,8 @@ class KeywordNet:
         return heard, pooled, p / p.sum(axis=1, keepdims=True)
 
     def probabilities(self, spectrograms: np.ndarray) -> np.ndarray:
-        return self._layers(patches(spectrograms))[2]
+        blocks = range(0, len(spectrograms), SCORED)
+        return np.concatenate([self._layers(patches(spectrograms[first:first + SCORED]))[2] for first in blocks])
 
     def gradient(self, x: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Of the mean cross-entropy against target distributions, as flat as the weights."""

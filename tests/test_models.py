@@ -1,10 +1,11 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from edgeloom.operators import convnet
+from edgeloom.operators import audio, classifier, convnet
 from edgeloom.operators import frontend as fe
 from edgeloom.operators import recognize as rec
 from edgeloom.operators.packets import wav_header
@@ -275,3 +276,17 @@ def test_unknown_clips_get_the_label_they_sound_like(spark, scratch_dir, sf001):
 
     files.orderBy(F.rand(1)).repartition(3).filter("path NOT LIKE '%rise%' AND path NOT LIKE '%fall%'").write.parquet(f"{scratch_dir}/few/audio_files.parquet")
     assert {tuple(r)[1:] for r in models.label_unknown_clips(spark, f"{scratch_dir}/few").collect()} == {(None, 0.0)}
+
+
+def test_clips_are_decoded_and_scored_a_few_at_a_time(monkeypatch):
+    clip = wav_header(3200) + bytes(3200)
+    files = pd.DataFrame({"path": [f"/{i}.wav" for i in range(150)], "content": [clip] * 150, "label": "on", "label_id": 0, "split": "val",
+                          "clip_seed": 1, "aug_seed": 1})
+    for run in (audio._runner([audio.step_decode], ["path", "pcm"]), classifier._feature_batches(False), classifier._waveform_batches(False)):
+        frames = list(run(iter([files])))
+        assert max(len(frame) for frame in frames) <= 64 and pd.concat(frames)["path"].tolist() == files["path"].tolist()
+    seen, whole = [], convnet.patches
+    monkeypatch.setattr(convnet, "patches", lambda clips: seen.append(len(clips)) or whole(clips))
+    net = convnet.KeywordNet.random(2, 4, seed=1)
+    assert net.probabilities(np.zeros((600, fe.N_FRAMES, fe.N_CHANNELS), np.int8)).shape == (600, 2)
+    assert max(seen) <= 256
